@@ -131,3 +131,16 @@ FROM ({_selection_sql(2022, 2023)}) s GROUP BY 1
 
 
 PROVINCE_SUMMARY_SQL = _province_summary_sql()
+
+
+def provincial_heatmap(wh: Warehouse, **selection) -> DataFrame:
+    """Mean median wait with provinces as rows and procedures as columns (the heatmap matrix).
+
+    The pivot values are the procedure dimension's names, so the column count
+    is fixed by the dimension rather than discovered from the data.
+    """
+    from waitlens import schema as S
+    names = sorted(r[0] for r in wh.table(S.PROCEDURES).select("procedure_name").distinct().collect()
+                   if r[0] is not None)
+    rows = selection_points(wh, **selection)
+    return rows.groupBy("province_name").pivot("procedure_name", names).agg(_mean().cast("double"))
