@@ -133,6 +133,36 @@ def confirmed(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> Dat
     return stored(both.mapInArrow(compare, "a binary, b binary"), "confirmed")
 
 
+def links_across(shared: DataFrame, found: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between members of one bucket that are in different components so far.
+
+    The join itself compares the full sets, so it gives out links only. A pair that shares several buckets is
+    compared in the first of them.
+    """
+    label = (shared.select("bucket", "node").join(found, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    mixed = label.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    undecided = stored(label.join(mixed.where("low <> high").select("bucket"), "bucket"), "open-buckets")
+
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            each = [shingle_hashes(words_of(t.as_py()), size, hashes).view(np.int64) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(each, pa.list_(pa.int64()))],
+                                             names=["node", "bands", "hashes"])
+
+    one_each = (sets.select("node", "bands", "text").join(undecided.select("node").distinct(), "node")
+                .groupBy("node").agg(F.first("bands").alias("bands"), F.first("text").alias("text")))
+    full = stored(one_each.mapInArrow(hash_sets, "node binary, bands array<long>, hashes array<long>"), "open-sets")
+    rows = undecided.join(full, "node").withColumn("n", F.size("hashes"))
+    common = "size(array_intersect(a.hashes, b.hashes))"
+    return stored(rows.alias("a").join(rows.alias("b"), F.expr(f"""
+        a.bucket = b.bucket and a.component <> b.component and a.node < b.node
+        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
+        and array_intersect(a.bands, b.bands)[0] = a.bucket
+        and 100 * {common} >= {percent} * (a.n + b.n - {common})""")).selectExpr("a.node as a", "b.node as b"), "links-across")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``node`` for each row of ``docs`` (doc_id, text).
 
@@ -153,15 +183,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = confirmed(pairs, sets, size, percent)
     found = stored(connected_components(links), "components")
 
-    # Pairs across components that no centre has decided.
-    label = (shared.select("bucket", "node").join(found, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    mixed = label.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = stored(label.join(mixed.where("low <> high").select("bucket"), "bucket"), "open-buckets")
-    one, other = (open_buckets.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    rest = (one.join(other, "bucket").where("a < b and of_a <> of_b").select("a", "b").distinct()
-            .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = confirmed(rest, sets, size, percent)
+    more = links_across(shared, found, sets, size, percent)
     if not more.isEmpty():
         found = stored(connected_components(links.union(more)), "components")
 
