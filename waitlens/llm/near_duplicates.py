@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm.components import connected_components
+from waitlens.llm.rows import digest_of_row
 from waitlens.session import stored
 
 BANDS, ROWS = 32, 5
@@ -164,13 +165,14 @@ def links_across(shared: DataFrame, found: DataFrame, sets: DataFrame, size: int
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``node`` for each row of ``docs`` (doc_id, text).
+    """``doc_id``, ``n_shingles``, ``component_id``, ``group`` and ``row`` for each row of ``docs`` (doc_id, text).
 
     Texts are linked when their sets of ``size``-word shingles share ``percent`` per cent of their union. The
     component is named after its smallest doc_id. Null, empty and blank texts have no set and stand alone. Rows with the
-    same set, repeated rows included, share a component; null ids never name one unless it has no other.
+    same set, repeated rows included, share a component; null ids never name one unless it has no other. ``group`` is null
+    for texts without a set, ``row`` is the ``digest_of_row``.
     """
-    signed = stored(signed_sets(docs, size), "signed-sets")
+    signed = stored(signed_sets(docs, size).withColumn("row", digest_of_row()), "signed-sets")
     sets = signed.where("node is not null")
     members = stored(sets.groupBy("node").agg(F.first("bands").alias("bands"))
                      .select("node", F.explode("bands").alias("bucket")), "buckets")
@@ -189,8 +191,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     named = signed.join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return (named.select("doc_id", "n_shingles", "node", "group").join(least, "group", "left")
-            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "node"))
+    return (named.select("doc_id", "n_shingles", "row", "group").join(least, "group", "left")
+            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "group", "row"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that of the smallest doc_id; all columns stay as they are.
+
+    Texts without a word are in no group and stay. Rows that repeat both id and text count as one.
+    """
+    found = near_duplicates(docs, size, percent)
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (found.where("group is not null").groupBy("group").agg(first.alias("__row")).select("__row")
+            .union(found.where("group is null").select("row")).distinct())
+    return docs.withColumn("__row", digest_of_row()).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
