@@ -78,9 +78,9 @@ def correlation_words(r2: Column) -> Column:
 def relative_performance(wait: Column, count: Column, total: Column) -> Column:
     """Band of a wait against the group mean ``total / count``, compared exactly."""
     scaled = wait * count
-    return (F.when(scaled <= total * F.lit(0.9), "Excellent")
-            .when(scaled <= total * F.lit(1.1), "Good")
-            .when(scaled <= total * F.lit(1.3), "Fair")
+    return (F.when(scaled * 10 <= total * 9, "Excellent")
+            .when(scaled * 10 <= total * 11, "Good")
+            .when(scaled * 10 <= total * 13, "Fair")
             .otherwise("Needs Improvement"))
 
 

@@ -30,7 +30,7 @@ def parse_number(col: Column | str, default: Column | None = None) -> Column:
 def whole_year(col: Column | str) -> Column:
     """A year as an int when the text is a plain number with a whole value ('2019', '2019.0')."""
     value = parse_number(col)
-    return F.when(value == F.floor(value), value.cast("int"))
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def contains_ci(col: Column | str, text: str) -> Column:

@@ -19,7 +19,7 @@ def _cards_by_year(wh: Warehouse) -> DataFrame:
     """
     prov = wh.dimension(S.PROVINCES).select("province_id", "province_name")
     met = wh.dimension(S.METRICS).select("metric_id", "metric_name")
-    f = wh.fact.join(prov, "province_id").join(met, "metric_id")
+    f = wh.fact.join(prov, "province_id", "left").join(met, "metric_id", "left")
     not_ca = F.col("province_name") != S.CANADA
     p50 = F.when(not_ca & (F.col("metric_name") == S.P50), F.col("indicator_result"))
     return f.groupBy("data_year").agg(
@@ -106,7 +106,7 @@ _LATEST_YEAR = "(SELECT max(data_year) FROM fact_wait_times)"
 
 DASHBOARD_SUMMARY_SQL = f"""
 WITH f AS (SELECT f.*, p.province_name, m.metric_name FROM fact_wait_times f
-           JOIN dim_provinces p USING (province_id) JOIN dim_metrics m USING (metric_id))
+           LEFT JOIN dim_provinces p USING (province_id) LEFT JOIN dim_metrics m USING (metric_id))
 SELECT 'Total Procedures Tracked', CAST((SELECT count(DISTINCT procedure_id) FROM dim_procedures) AS VARCHAR),
        'procedures'
 UNION ALL SELECT 'Provinces Reporting', CAST(count(DISTINCT province_id) AS VARCHAR), 'provinces' FROM f

@@ -84,17 +84,17 @@ def multi_metric_series(wh: Warehouse, metrics: Sequence[str] = (S.P50, S.P90))
 VOLUME_KEYS = ("province_name", "reporting_level", "region_name", "procedure_name", "data_year")
 
 
-def with_volume(detail: DataFrame) -> DataFrame:
-    """Median-wait detail rows with ``volume_cases``: the Volume of the same series and year.
+def with_volume(detail: DataFrame, metric: str = S.P50) -> DataFrame:
+    """Detail rows of a metric (median waits by default) with ``volume_cases``: the Volume of the same series and year.
 
     Volume rows are summed per key first (map-side partial aggregation), so the
     join sees one volume row per key; region names match NULL to NULL.
     """
     volume = (detail.filter((F.col("metric_name") == S.VOL) & F.col("indicator_result").isNotNull())
               .groupBy(*VOLUME_KEYS).agg(F.sum("indicator_result").alias("volume_sum")))
-    p50 = detail.filter((F.col("metric_name") == S.P50) & F.col("indicator_result").isNotNull())
-    cond = [p50[k].eqNullSafe(volume[k]) for k in VOLUME_KEYS]
-    joined = p50.join(volume, cond, "left").select(p50["*"], volume["volume_sum"])
+    rows = detail.filter((F.col("metric_name") == metric) & F.col("indicator_result").isNotNull())
+    cond = [rows[k].eqNullSafe(volume[k]) for k in VOLUME_KEYS]
+    joined = rows.join(volume, cond, "left").select(rows["*"], volume["volume_sum"])
     return joined.withColumn("volume_cases", F.coalesce(to_whole(F.col("volume_sum")), F.lit(0).cast("bigint")))
 
 

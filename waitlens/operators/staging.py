@@ -92,12 +92,17 @@ def staged_sheet_rows(sheet: DataFrame, tag: bool = True) -> DataFrame:
     return df
 
 
+def with_sheet_columns(sheet: DataFrame) -> DataFrame:
+    """``sheet`` with every expected column; absent ones are NULL."""
+    return sheet.withColumns({c: F.lit(None).cast("string") for c in S.SHEET_COLUMNS if c not in sheet.columns})
+
+
 def load_gates(sheet: DataFrame) -> DataFrame:
     """Per landed file: rows left after blank filtering and after staging, and whether each step passed."""
     present = set(sheet.columns)
     extract_cols = all(c in present for c in S.SHEET_COLUMNS)
     transform_cols = all(c in present for c in ("province_territory", "indicator", "metric", "data_year"))
-    rows = distinct_sheet_rows(sheet)
+    rows = distinct_sheet_rows(with_sheet_columns(sheet))
     year = whole_year("data_year")
     kept = ~is_blank()
     staged = kept & F.coalesce(year.between(S.FIRST_YEAR, S.LAST_YEAR), F.lit(False))
@@ -111,7 +116,7 @@ def load_gates(sheet: DataFrame) -> DataFrame:
 def sheet_structure_report(sheet: DataFrame) -> DataFrame:
     """Per landed file: rows, columns, missing columns, empty rows, out-of-range years and cell completeness."""
     missing = [c for c in S.SHEET_COLUMNS if c not in sheet.columns]
-    rows = distinct_sheet_rows(sheet)
+    rows = distinct_sheet_rows(with_sheet_columns(sheet))
     year = parse_number("data_year")
     cells = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in S.SHEET_COLUMNS), F.lit(0))
     agg = rows.groupBy(*FILE_KEYS).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ def wait_distribution_box(wh: Warehouse, **selection) -> DataFrame:
     quart = rows.groupBy("procedure_name").agg(
         exact_percentile(_w(), 0.25).alias("q1"), exact_median(_w()).alias("median"),
         exact_percentile(_w(), 0.75).alias("q3"), F.count(F.lit(1)).alias("records"))
-    quart = quart.withColumn("_lo", F.col("q1") - (F.col("q3") - F.col("q1")) * F.lit(1.5)) \
-                 .withColumn("_hi", F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(1.5))
+    quart = quart.withColumn("_lo", F.col("q1") - (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))) \
+                 .withColumn("_hi", F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5")))
     joined = rows.join(F.broadcast(quart), "procedure_name")
     inside = (_w() >= F.col("_lo")) & (_w() <= F.col("_hi"))
     agg = joined.groupBy("procedure_name", "records", "q1", "median", "q3").agg(

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def plan_rows(sheet: DataFrame, wh: Warehouse) -> DataFrame:
     """Non-blank distinct sheet rows, staged and mapped, with per-row load flags and the load key."""
     rows = map_dimension_keys(staged_with_flags(sheet), wh)
     ok = F.col("year_ok") & (F.col("status") == "accepted")
-    bad = ok & ((F.col("indicator_result") < 0) | (F.char_length("region_name") > MAX_REGION_LENGTH))
+    too_large = F.col("indicator_result").isNotNull() & F.col("indicator_result").try_cast("decimal(10,2)").isNull()
+    bad = ok & ((F.col("indicator_result") < 0) | too_large | (F.char_length("region_name") > MAX_REGION_LENGTH))
     return (rows.withColumn("row_ok", ok).withColumn("row_bad", bad)
             .withColumn("load_key", load_id_of(F.col("source_file"), F.col("file_modified_at"))))
 
@@ -63,10 +65,22 @@ def plan_outcomes(rows: DataFrame) -> DataFrame:
         F.when(failed, "failed").otherwise("completed").alias("load_status"))
 
 
+def with_blank_files(outcomes: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Add the files that have blank rows only: completed loads of nothing."""
+    files = sheet.select(*FILE_KEYS).distinct().withColumn("load_key", load_id_of(*map(F.col, FILE_KEYS)))
+    counts = [c for c in outcomes.columns if c.startswith("records_")]
+    return (files.join(outcomes.drop(*FILE_KEYS), "load_key", "left")
+            .select("load_key", *FILE_KEYS, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    F.coalesce("load_status", F.lit("completed")).alias("load_status")))
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or no rows if it has not been written yet; any other fault is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -76,18 +90,18 @@ OUTCOME_SCHEMA = ("load_key string, load_id string, source_file string, file_mod
                   "records_failed bigint, load_status string")
 
 
-def completed_keys(spark: SparkSession, target_root: str) -> DataFrame:
-    """Load keys of the target warehouse whose load completed."""
+def decided_keys(spark: SparkSession, target_root: str, statuses=("completed",)) -> DataFrame:
+    """Load keys of the target warehouse whose load ended with one of ``statuses``."""
     ledger = _read_or_empty(spark, f"{target_root}/{LEDGER}.parquet", LEDGER_SCHEMA)
     audit = _read_or_empty(spark, f"{target_root}/{S.AUDIT}.parquet", S.AUDIT_SCHEMA)
-    done = load_audit_state(audit).filter(F.col("load_status") == "completed").select("load_id")
+    done = load_audit_state(audit).filter(F.col("load_status").isin(*statuses)).select("load_id")
     return ledger.join(done, "load_id").select("load_key").distinct()
 
 
 def _events(loads: DataFrame, status: str, at, duration: int | None = None) -> DataFrame:
     final = status != "in_progress"
     error = (F.when(F.col("load_status") == "failed",
-                    F.lit("Load rejected: a mapped row has a negative result or a region name over 100 characters"))
+                    F.lit("Load rejected: a mapped row has a negative or oversized result or a region name over 100 characters"))
              if final else F.lit(None).cast("string"))
     return loads.select(
         "load_id", F.lit(at).cast("timestamp_ntz").alias("load_timestamp"), "source_file",
@@ -112,8 +126,8 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
     started = time.time()
     now = F.localtimestamp()
     rows = plan_rows(sheet, wh).checkpoint(eager=True)
-    outcomes = plan_outcomes(rows)
-    done = completed_keys(spark, target_root)
+    outcomes = with_blank_files(plan_outcomes(rows), sheet)
+    done = decided_keys(spark, target_root)
     to_run = (outcomes.join(done, "load_key", "left_anti")
               .withColumn("load_id", load_id_of(F.col("source_file"), F.col("file_modified_at"), F.lit(run_id)))
               .checkpoint(eager=True))
@@ -126,7 +140,7 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
         fact = rows.filter(F.col("row_ok")).join(good, "load_key").select(
             load_id_of(F.col("load_id"), F.col("source_row")).alias("wait_time_id"),
             "province_id", "procedure_id", "metric_id", "reporting_level_id", "data_year",
-            F.col("indicator_result").cast("decimal(10,2)").alias("indicator_result"),
+            F.col("indicator_result").try_cast("decimal(10,2)").alias("indicator_result"),
             F.lit(False).alias("is_estimate"), "data_quality_flag", "region_name",
             now.alias("created_at"), now.alias("updated_at"), "load_id")
         fact.write.mode("append").partitionBy("data_year").parquet(f"{target_root}/{S.FACT}.parquet")
@@ -137,13 +151,13 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
     except Exception as exc:
         failed = to_run.withColumn("load_status", F.lit("failed"))
         _events(failed, "failed", now, int(time.time() - started)).withColumn(
-            "error_message", F.lit(f"Load aborted: {type(exc).__name__}: {str(exc)[:500]}")).write.mode(
+            "error_message", F.lit(f"Load aborted: {type(exc).__name__}: {exc}")).write.mode(
             "append").parquet(audit_path)
         raise
-    elapsed = int(time.time() - started)
-    _events(to_run, "final", now, elapsed).write.mode("append").parquet(audit_path)
+    # The outcome comes first: a load that stops between the two is not completed, so it runs and reports again.
     to_run.select("load_key", "load_id", *OUTCOME_COLUMNS).write.mode("append").parquet(
         f"{target_root}/{OUTCOMES}.parquet")
+    _events(to_run, "final", now, int(time.time() - started)).write.mode("append").parquet(audit_path)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 

@@ -24,12 +24,13 @@ def snapshot_path(root: str, name: str) -> str:
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a stored snapshot."""
-    pointer = spark.read.text(f"{snapshot_path(root, name)}/CURRENT").first()[0]
+    pointer = spark.read.text(f"{snapshot_path(root, name)}/CURRENT").agg(F.max("value")).first()[0]
     return spark.read.parquet(f"{snapshot_path(root, name)}/{pointer}")
 
 
 def _publish(spark: SparkSession, root: str, name: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+    """Add a pointer; earlier ones stay, and readers take the newest, so one is always there."""
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
         f"{snapshot_path(root, name)}/CURRENT")
 
 
@@ -41,7 +42,7 @@ def refresh_snapshots(spark: SparkSession, wh: Warehouse, root: str, audit_root:
     is appended to the audit log as a 'materialized_view_refresh' event.
     """
     started = time.time()
-    version = f"v-{int(started)}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{int(started * 1000):015d}-{uuid.uuid4().hex[:8]}"
     try:
         for name, build in SNAPSHOTS.items():
             build(wh).write.mode("overwrite").parquet(f"{snapshot_path(root, name)}/{version}")
@@ -51,12 +52,19 @@ def refresh_snapshots(spark: SparkSession, wh: Warehouse, root: str, audit_root:
         message = f"Materialized views refreshed successfully in {int(time.time() - started)} seconds"
     except Exception as exc:
         status, message = "failed", f"Materialized view refresh failed: {exc}"
+    try:
+        _log_refresh(spark, audit_root or root, status, message, int(time.time() - started))
+    except Exception as exc:
+        status, message = "failed", f"Refresh not logged: {exc}; {message}"
+    return spark.createDataFrame([(status, message)], "status string, message string")
+
+
+def _log_refresh(spark: SparkSession, audit_root: str, status: str, message: str, seconds: int) -> None:
     event = spark.createDataFrame(
-        [(str(uuid.uuid4()), REFRESH_SOURCE, 0, status, message, int(time.time() - started))],
+        [(str(uuid.uuid4()), REFRESH_SOURCE, 0, status, message, seconds)],
         "load_id string, source_file string, records_processed bigint, load_status string, "
         "error_message string, load_duration_seconds int")
     event.select("load_id", F.localtimestamp().alias("load_timestamp"), "source_file", "records_processed",
                  F.lit(None).cast("bigint").alias("records_inserted"), F.lit(None).cast("bigint").alias("records_updated"),
                  F.lit(None).cast("bigint").alias("records_failed"), "load_status", "error_message",
-                 "load_duration_seconds").write.mode("append").parquet(f"{audit_root or root}/{S.AUDIT}.parquet")
-    return spark.createDataFrame([(status, message)], "status string, message string")
+                 "load_duration_seconds").write.mode("append").parquet(f"{audit_root}/{S.AUDIT}.parquet")

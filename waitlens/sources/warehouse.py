@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        return self.spark.read.parquet(self.path(name))
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:  # a table without rows has no file to take the schema from
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in S.SCHEMAS:
+                raise
+            return self.spark.read.schema(S.SCHEMAS[name]).parquet(self.path(name))
 
     def with_table(self, name: str, df: DataFrame) -> "Warehouse":
         """A copy of this warehouse in which ``name`` reads from ``df``."""

@@ -65,13 +65,14 @@ def decode_workbook(content: bytes, sheet_name: str = SHEET_NAME, header_row: in
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
         sheet = ET.fromstring(zf.read(path))
     columns: dict[int, str] = {}
+    number = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        number = int(row.get("r"))
+        number = int(row.get("r", number + 1))  # rows and cells without a reference follow the one before them
         cells: dict[int, str] = {}
+        at = -1
         for c in row.findall("m:c", _NS):
             ref = _REF.match(c.get("r", ""))
-            if not ref:
-                continue
+            at = _column_index(ref.group(1)) if ref else at + 1
             kind = c.get("t")
             if kind == "inlineStr":
                 value = _text(c)
@@ -80,7 +81,7 @@ def decode_workbook(content: bytes, sheet_name: str = SHEET_NAME, header_row: in
                 if v is None:
                     continue
                 value = shared[int(v.text)] if kind == "s" else (v.text or "")
-            cells[_column_index(ref.group(1))] = value
+            cells[at] = value
         if number == header_row:
             columns = {i: HEADER_NAMES.get(name.strip(), name.strip()) for i, name in cells.items()}
         elif number > header_row:
@@ -90,14 +91,16 @@ def decode_workbook(content: bytes, sheet_name: str = SHEET_NAME, header_row: in
 def _decode_batches(sheet_name: str, header_row: int, prefix: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
                 name = path[len(prefix):] if prefix and path.startswith(prefix) else path
                 stamp = pd.Timestamp(modified).tz_localize(None) if pd.Timestamp(modified).tzinfo else modified
-                for number, cells in decode_workbook(bytes(content), sheet_name, header_row):
-                    out.append({"source_file": name, "source_row": number, "file_modified_at": stamp,
-                                **{c: cells.get(c) for c in S.SHEET_COLUMNS}})
-            yield pd.DataFrame(out, columns=[f.name for f in S.SHEET_ROWS_SCHEMA.fields])
+                try:
+                    rows = list(decode_workbook(bytes(content), sheet_name, header_row))
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, StopIteration):
+                    rows = [(None, {})]  # not such a workbook: one blank row, so that the load reports the file
+                yield pd.DataFrame([{"source_file": name, "source_row": number, "file_modified_at": stamp,
+                                     **{c: cells.get(c) for c in S.SHEET_COLUMNS}} for number, cells in rows],
+                                   columns=[f.name for f in S.SHEET_ROWS_SCHEMA.fields]).astype({"source_row": "Int64"})
     return run
 
 

@@ -1,19 +1,14 @@
 """Load sheet rows as they land: Structured Streaming with one audited load per file.
 
-The stream reads Parquet files of landed sheet rows (files land in order of
-their modification time). Each micro-batch
+Each micro-batch
 
-1. stores its rows under the target as ``landed_rows/batch=<id>`` (overwritten
-   if the batch is replayed, so replays add nothing),
-2. loads every file whose modification time is below the newest one seen so
-   far, as in the batch load; those files are complete because later files
-   have landed, and files already loaded are skipped by the load ledger,
-3. advances a low mark below which every file is done.
+1. stores its rows under the target as ``landed_rows/batch=<id>`` (overwritten if the batch is replayed, so replays add
+   nothing),
+2. loads every landed file that has no final outcome yet and got no rows in this batch, as in the batch load.
 
-A file whose rows span several micro-batches is therefore still one load.
-The stream's checkpoint records consumed input; after a stop the next run
-resumes there and redoes any load that did not complete. ``finish`` loads the
-files at the newest modification time once the input is known to be whole.
+A file whose rows span consecutive micro-batches is therefore still one load, and files may land in any order. After a
+stop the next run resumes at the stream's checkpoint and redoes any load that did not end. ``finish_stream_load`` loads
+what the last micro-batch left, once the input is known to be whole.
 """
 
 from __future__ import annotations
@@ -23,45 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waitlens import schema as S
-from waitlens.plans.etl import load_outcomes, run_workbook_load
+from waitlens.operators.staging import load_id_of
+from waitlens.plans.etl import decided_keys, load_outcomes, run_workbook_load
 from waitlens.sources.warehouse import Warehouse
 
 LANDED = "landed_rows"
-PROGRESS = "stream_progress"
 
 
-def _landed(spark: SparkSession, target_root: str) -> DataFrame:
-    return spark.read.schema(S.SHEET_ROWS_SCHEMA).parquet(f"{target_root}/{LANDED}.parquet")
-
-
-def _low_mark(spark: SparkSession, target_root: str):
-    try:
-        row = spark.read.parquet(f"{target_root}/{PROGRESS}.parquet").agg(F.max("low_mark")).first()
-        return row[0] if row else None
-    except Exception:
-        return None
-
-
-def _load_range(spark: SparkSession, wh: Warehouse, target_root: str, below=None) -> None:
-    landed = _landed(spark, target_root)
-    low = _low_mark(spark, target_root)
-    if low is not None:
-        landed = landed.filter(F.col("file_modified_at") >= F.lit(low))
-    if below is not None:
-        landed = landed.filter(F.col("file_modified_at") < F.lit(below))
-    run_workbook_load(landed, wh, target_root)
-    if below is not None:
-        spark.createDataFrame([(below,)], "low_mark timestamp_ntz").write.mode("append").parquet(
-            f"{target_root}/{PROGRESS}.parquet")
+def _load_pending(spark: SparkSession, wh: Warehouse, target_root: str, still_landing: DataFrame | None = None) -> None:
+    """Load every landed file without a final outcome, whatever its modification time, but for those still landing."""
+    landed = (spark.read.schema(S.SHEET_ROWS_SCHEMA).parquet(f"{target_root}/{LANDED}.parquet")
+              .withColumn("load_key", load_id_of(F.col("source_file"), F.col("file_modified_at"))))
+    waiting = landed.join(decided_keys(spark, target_root, ("completed", "failed")), "load_key", "left_anti")
+    if still_landing is not None:
+        open_keys = still_landing.select(load_id_of(F.col("source_file"), F.col("file_modified_at")).alias("load_key"))
+        waiting = waiting.join(open_keys.distinct(), "load_key", "left_anti")
+    run_workbook_load(waiting.drop("load_key"), wh, target_root)
 
 
 def _batch_handler(wh: Warehouse, target_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{target_root}/{LANDED}.parquet/batch={batch_id}")
-        newest = _landed(spark, target_root).agg(F.max("file_modified_at")).first()[0]
-        if newest is not None:
-            _load_range(spark, wh, target_root, below=newest)
+        path = f"{target_root}/{LANDED}.parquet/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        _load_pending(batch.sparkSession, wh, target_root,
+                      batch.sparkSession.read.schema(S.SHEET_ROWS_SCHEMA).parquet(path))
     return handle
 
 
@@ -77,6 +57,6 @@ def start_stream_load(spark: SparkSession, landing_dir: str, wh: Warehouse, targ
 
 
 def finish_stream_load(spark: SparkSession, wh: Warehouse, target_root: str) -> DataFrame:
-    """Load the files left at the newest modification time and return every file's outcome."""
-    _load_range(spark, wh, target_root)
+    """Load the files of the last micro-batch and return every file's outcome."""
+    _load_pending(spark, wh, target_root)
     return load_outcomes(spark, target_root)
