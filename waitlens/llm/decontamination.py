@@ -55,14 +55,27 @@ def rare_terms(docs: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
     return ranked.select("term", "window", "item_ids", "place", F.count("*").over(within).alias("n_terms"))
 
 
+def neighbours(terms: DataFrame) -> DataFrame:
+    """For each term the words ``beside`` it in its windows, and whether it is a whole window ``alone``."""
+    beside = F.expr("array_compact(array(get(window, place - 1), get(window, place + 1)))")
+    return (terms.select("term", (F.size("window") == 1).alias("alone"), F.explode_outer(beside).alias("word"))
+            .groupBy("term").agg(F.collect_set("word").alias("beside"), F.max("alone").alias("alone")))
+
+
 def build_postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """Postings of ``terms`` (term) in ``docs`` (doc, text): term, doc, position, at and near.
 
     ``near`` holds the words up to ``reach`` before and after the position, ``at`` the word's own place among them.
+    With the columns of ``neighbours``, places where no phrase can match get no posting: neither word next to the term is
+    beside it in any window. That index serves exact phrases only.
     """
     each = docs.select("doc", words_of(F.col("text")).alias("words")).select(
         "doc", "words", F.posexplode("words").alias("position", "term"))
-    return each.join(terms, "term").select(
+    listed = each.join(terms, "term")
+    if "beside" in terms.columns:
+        listed = listed.where("""alone or array_contains(beside, get(words, position - 1))
+                                 or array_contains(beside, get(words, position + 1))""")
+    return listed.select(
         "term", "doc", "position", F.expr(f"least(position, {reach})").alias("at"),
         F.expr(f"slice(words, greatest(1, position + 1 - {reach}), least(position, {reach}) + 1 + {reach})").alias("near"))
 
@@ -89,7 +102,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int
     """
     texts = docs.select(digest_of_row().alias("doc"), "text")
     terms = stored(rare_terms(texts, benchmark_windows(items, size), lists), "rare-terms")
-    looked_up = stored(terms.select("term").distinct(), "looked-up-words")
+    looked_up = stored(neighbours(terms), "looked-up-words")
     postings = stored(build_postings(texts, looked_up, size - 1), "postings")
     matches = stored(phrase_matches(postings, terms), "phrases")
     hit = (matches.select("doc", F.explode(F.expr("sequence(start, start + size(window) - 1)")).alias("position")).distinct()
