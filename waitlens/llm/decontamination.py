@@ -81,11 +81,14 @@ def build_postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
 
 
 def phrase_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Exact occurrences of whole windows: doc, start, window and item_ids."""
+    """Exact occurrences of whole windows: doc, start, length (in words) and item_ids, dealt out by doc."""
     exact = F.expr("at >= place and slice(near, greatest(1, at - place + 1), size(window)) = window")
-    return (postings.join(terms, "term").where(exact).withColumn("start", F.col("position") - F.col("place"))
-            .groupBy("doc", "start", "window", "item_ids", "n_terms").agg(F.countDistinct("term").alias("agree"))
-            .where("agree = n_terms").drop("agree", "n_terms"))
+    keyed = terms.withColumn("key", F.unhex(F.md5(F.array_join("window", " "))))
+    return (postings.join(keyed, "term").where(exact)
+            .select("doc", (F.col("position") - F.col("place")).alias("start"), F.size("window").alias("length"), "key", "term",
+                    "item_ids", "n_terms")
+            .repartition("doc").groupBy("doc", "start", "length", "key", "item_ids", "n_terms")
+            .agg(F.countDistinct("term").alias("agree")).where("agree = n_terms").drop("agree", "n_terms", "key"))
 
 
 def proximity_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -104,11 +107,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int
     terms = stored(rare_terms(texts, benchmark_windows(items, size), lists), "rare-terms")
     looked_up = stored(neighbours(terms), "looked-up-words")
     postings = stored(build_postings(texts, looked_up, size - 1), "postings")
-    matches = stored(phrase_matches(postings, terms), "phrases")
-    hit = (matches.select("doc", F.explode(F.expr("sequence(start, start + size(window) - 1)")).alias("position")).distinct()
-           .groupBy("doc").agg(F.count("*").alias("n_hit")))
-    found = matches.select("doc", F.explode("item_ids").alias("item")).groupBy("doc").agg(F.collect_set("item").alias("item_ids"))
-    return hit.join(found, "doc", "left").withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<bigint>")))
+    found = phrase_matches(postings, terms).groupBy("doc").agg(
+        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"), F.collect_set("item_ids").alias("items"))
+    # Spans come by start, so each adds the words after the furthest end so far.
+    covered = F.expr("""aggregate(spans, struct(0 as n, 0 as upto), (s, x) -> struct(
+                            s.n + greatest(0, x.start + x.length - greatest(s.upto, x.start)) as n,
+                            greatest(s.upto, x.start + x.length) as upto)).n""")
+    return found.select("doc", covered.cast("long").alias("n_hit"), F.array_distinct(F.flatten("items")).alias("item_ids"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
