@@ -21,6 +21,9 @@ from waitlens.session import stored
 
 #: Everything but digits, letters and characters beyond ASCII separates words (after lower-casing).
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Files for a table of benchmark words. Spark judges by file sizes whether a join can broadcast, and many tiny files weigh more
+#: than their words.
+FILES = 8
 
 
 def words_of(text: Column) -> Column:
@@ -44,7 +47,7 @@ def rare_terms(docs: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
     Windows with a word that ``docs`` lack altogether are left out.
     """
     places = windows.select("window", "item_ids", F.posexplode("window").alias("place", "term"))
-    vocabulary = stored(places.select("term").distinct(), "benchmark-words")
+    vocabulary = stored(places.select("term").distinct().coalesce(FILES), "benchmark-words")
     counts = (docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(vocabulary, "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     counted = (places.groupBy("window", "item_ids", "term").agg(F.min("place").alias("place")).join(counts, "term", "left")
@@ -105,7 +108,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int
     """
     texts = docs.select(digest_of_row().alias("doc"), "text")
     terms = stored(rare_terms(texts, benchmark_windows(items, size), lists), "rare-terms")
-    looked_up = stored(neighbours(terms), "looked-up-words")
+    looked_up = stored(neighbours(terms).coalesce(FILES), "looked-up-words")
     postings = stored(build_postings(texts, looked_up, size - 1), "postings")
     found = phrase_matches(postings, terms).groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"), F.collect_set("item_ids").alias("items"))
