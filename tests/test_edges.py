@@ -61,6 +61,21 @@ def test_values_on_a_limit(spark):
     assert summaries.wait_distribution_box(small_warehouse(spark, rows)).first().outliers == 0
 
 
+def test_insights_report_low_compliance_of_a_chosen_procedure(spark):
+    rows = series("Ontario", HIP, [100, 120, 140, 160], 2020) + series("Quebec", HIP, [40, 30, 20, 10], 2020)
+    low = small_warehouse(spark, rows + series("Ontario", HIP, ["62.25"], 2023, S.BENCH))
+    general = [("alert", 1, "1 procedure-province combinations show increasing wait times"),
+               ("alert", 2, "1 procedures have wait times >50% above average"),
+               ("finding", 1, "1 procedure-province combinations show improving wait times"),
+               ("recommendation", 1, f"Focus on {HIP} in Ontario (current wait: 160.0 days)")]
+    assert sorted(map(tuple, insights.insights(low).collect())) == general
+    assert sorted(map(tuple, insights.insights(low, procedure="Hip").collect())) == sorted(general + [
+        ("alert", 3, "Average benchmark compliance is 62.2% - below target"),
+        ("recommendation", 2, "Implement targeted improvement initiatives for procedures with <75% benchmark compliance")])
+    met = small_warehouse(spark, rows + series("Ontario", HIP, [75], 2023, S.BENCH))
+    assert sorted(map(tuple, insights.insights(met, procedure="Hip").collect())) == general
+
+
 def test_an_empty_star_schema_can_be_read_and_snapshots_switch(spark, scratch_dir):
     seed.create_star_schema(spark, scratch_dir)
     wh = Warehouse(spark, scratch_dir)
