@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -105,3 +106,11 @@ def test_rules_tell_junk_from_prose(spark):
             "last | news | help | more | terms", "CALL NOW!! THE BEST OFFER!! YOU EVER SAW!! ONLY TODAY!! AND NEVER AGAIN!!"]
     rows = quality.judge(documents(spark, [prose, *junk])).orderBy("doc_id").collect()
     assert [r.kept for r in rows] == [True, False, False, False]
+
+
+def test_equal_header_and_footer_do_not_condemn_a_text(spark):
+    body = "The committee met on Tuesday to hear the report, and then it agreed (after some debate) to publish it."
+    texts = [f"Town notes\n{body}\nTown notes", f"{body}\nÉté\n{body}"]
+    row = quality.judge(documents(spark, texts[:1])).first()
+    assert (row.n_dup_lines, row.kept) == (1, True)
+    assert quality.repeated_line_share(quality.Texts(pa.array(texts, pa.large_string()))).tolist() == [False, True]

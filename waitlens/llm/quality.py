@@ -82,8 +82,8 @@ def repeated_words(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return sum_by_text(np.cumsum(covered[:-1]) > 0, starts)
 
 
-def repeated_lines(texts: Texts) -> np.ndarray:
-    """Lines with a word that equal an earlier line of their text."""
+def line_totals(texts: Texts, characters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with a word in each text, and those among them that equal an earlier one; or the characters of both."""
     lists = pc.split_pattern(texts.texts, "\n")
     lines = lists.flatten().dictionary_encode()
     starts = lists.offsets.to_numpy().astype(np.int64)
@@ -91,15 +91,17 @@ def repeated_lines(texts: Texts) -> np.ndarray:
     worded = pc.match_substring_regex(lines.dictionary, r"[^\t-\r ]").to_numpy(zero_copy_only=False)
     line = lines.indices.to_numpy().astype(np.int64)
     text, line = text[worded[line]], line[worded[line]]
-    seen = np.unique(text * (len(lines.dictionary) + 1) + line) // (len(lines.dictionary) + 1)
-    return np.bincount(text, minlength=texts.rows) - np.bincount(seen, minlength=texts.rows)
+    _, first = np.unique(text * (len(lines.dictionary) + 1) + line, return_index=True)
+    size = pc.utf8_length(lines.dictionary).to_numpy(zero_copy_only=False)[line] if characters else np.ones(len(line), np.int64)
+    total = np.bincount(text, size, texts.rows).astype(np.int64)
+    return total, total - np.bincount(text[first], size[first], texts.rows).astype(np.int64)
 
 
 def measure(texts: Texts) -> dict[str, np.ndarray]:
     words, starts = texts.words()
     letters = sum_by_text((texts.bytes & 0xC0) != 0x80, texts.starts) - texts.count(SPACES)
     return {"n_words": np.diff(starts), "word_chars": letters, "n_symbols": texts.count(SYMBOLS),
-            "n_dup_lines": repeated_lines(texts), "n_repeat_words": repeated_words(words, starts)}
+            "n_dup_lines": line_totals(texts)[1], "n_repeat_words": repeated_words(words, starts)}
 
 
 def base_failed(m: dict[str, np.ndarray]) -> np.ndarray:
@@ -134,8 +136,9 @@ def odd_word_lengths(texts: Texts) -> np.ndarray:
 
 
 def repeated_line_share(texts: Texts) -> np.ndarray:
-    """Over 30 % of the lines repeat an earlier one."""
-    return 10 * repeated_lines(texts) > 3 * (texts.count(b"\n") + 1)
+    """Over 30 % of the characters are in lines that repeat an earlier one. A short header and footer may be equal."""
+    total, repeated = line_totals(texts, characters=True)
+    return 10 * repeated > 3 * total
 
 
 Rule = Callable[[Texts], np.ndarray]
