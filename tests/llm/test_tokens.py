@@ -102,6 +102,25 @@ def test_packing_comes_near_the_fewest_sequences():
     assert sequence.max() + 1 <= 1.02 * max(lengths.sum() / 2048, (lengths > 1024).sum())
 
 
+def test_gaps_are_filled_from_other_partitions(spark):
+    long, short = (documents(spark, ["a" + " a" * (n - 2)] * 8).coalesce(1) for n in (41, 20))
+    rows = packing.pack_documents(long.union(short), vocabulary(packing.TOKENIZER), capacity=64).collect()
+    assert sorted(r.length for r in rows) == [20] * 8 + [41] * 8
+    assert len({r.sequence_id for r in rows}) == 8 and len({(r.sequence_id, r.offset) for r in rows}) == 16
+
+
+@pytest.mark.parametrize("max_documents, max_attention", [(2048, 2048 ** 2), (5, 2048 ** 2), (2048, 2048 ** 2 // 2)])
+def test_a_plan_holds_every_limit(max_documents, max_attention):
+    lengths = np.random.default_rng(2).geometric(0.004, 5000).clip(1, 2048)
+    sequence, offset = packing.best_fit(lengths, 2048, max_documents, max_attention, (1.0, 0.01, 0.01))
+    order = np.lexsort((offset, sequence))
+    ends, follows = (offset + lengths)[order], np.diff(sequence[order]) == 0
+    assert (np.where(follows, ends[:-1], 0) == offset[order][1:]).all() and ends.max() <= 2048
+    held = np.bincount(sequence)
+    assert held.min() > 0 and held.max() <= max_documents
+    assert (np.bincount(sequence, lengths.astype(float) ** 2)[held > 1] <= max_attention).all()
+
+
 def test_no_documents(spark, scratch_dir):
     none = no_documents(spark)
     assert packing.pack_documents(none, vocabulary(packing.TOKENIZER)).count() == 0
