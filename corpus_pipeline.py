@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from waitlens.llm import decontamination, near_duplicates, packing, quality, secret_scan
 from waitlens.session import scratch_path, stored
 
+#: Most documents in a training sequence, and most attention (summed squared lengths) in one that is shared. A document above
+#: that gets its own sequence.
+MAX_DOCUMENTS, MAX_ATTENTION = 32, 2048 ** 2 * 9 // 10
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -38,8 +42,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    """Tokenise the documents and pack them into training sequences of 2048 tokens within the limits above."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER),
+                                  max_documents=MAX_DOCUMENTS, max_attention=MAX_ATTENTION)
 
 
 STAGES = [("quality rules", keep_good), ("near-duplicates", keep_one_of_each_group),

@@ -1,5 +1,7 @@
 """The corpus pipeline end to end: what each stage keeps, and odd rows."""
 
+from collections import defaultdict
+
 from tests.conftest import data_dir
 from tests.llm.odd_rows import documents, no_documents, odd_documents
 from waitlens.llm import near_duplicates
@@ -28,6 +30,14 @@ def test_each_stage_acts(spark, scratch_dir):
     assert corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().count() >= 4
 
 
+def test_sequences_hold_few_documents_and_bounded_attention(spark, scratch_dir):
+    docs = documents(spark, ["a" + " a" * 1988] + ["a"] * 100)
+    sequences = defaultdict(list)
+    for r in corpus_pipeline.pack(spark, docs, scratch_dir).collect():
+        sequences[r.sequence_id].append(r.length)
+    assert sorted(map(len, sequences.values())) == [1, 4, 32, 32, 32] and [1990] in sequences.values()
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "a b c d e f", "", "", "z"], [5, 3, 3, 1, 1, None])
     rows = near_duplicates.drop_near_duplicates(docs).collect()
