@@ -1,18 +1,20 @@
 """Group near-duplicate documents by MinHash, with every link confirmed on the full shingle sets.
 
 1. Each text becomes its set of word shingles. Equal sets are one node from here on, so exact copies cost nothing.
-2. Minima of universal hashes form a signature; bands of it put similar sets into common buckets.
-3. In each bucket the members are compared with its centre, the member that shares most buckets with others. Signatures
-   rule out most false candidates, the full sets decide.
+2. Minima of universal hashes form a signature; bands of it put similar sets into common buckets. One bit of every minimum
+   forms a sketch of 32 bytes, which travels with the node's number instead of the signature or the text.
+3. In each bucket the members are compared with its centre, the member that shares most buckets with others. Sketches
+   rule out most false candidates before any text is moved; the full sets decide.
 4. Components of the confirmed links are found. Buckets that still span several components have the pairs across
-   components compared too, so no link between candidates is lost, and no pairs are listed within a group.
+   components compared too, so no link between candidates is lost, and no pairs are listed within a component.
 
-With 32 bands of 5 hashes, two sets at the threshold of 0.8 share no bucket with probability 3e-6.
+With 32 bands of 7 hashes, two sets at the threshold of 0.8 share no bucket with probability 5e-4, at 0.85 with 4e-6.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +27,16 @@ from waitlens.llm.components import connected_components
 from waitlens.llm.rows import digest_of_row
 from waitlens.session import stored
 
-BANDS, ROWS = 32, 5
-#: Multipliers and offsets of the universal hashes.
-FACTORS, OFFSETS = np.random.default_rng(20240501).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
-FACTORS = FACTORS * np.uint64(2) + np.uint64(1)
-#: Share of equal minima below which a pair at the threshold is out of the question (over six standard deviations).
-SIGNATURE_SLACK = 0.2
+BANDS, ROWS = 32, 7
+#: Multipliers (odd) and offsets of the universal hashes, modulo 2^32.
+FACTORS, OFFSETS = np.random.default_rng(20240501).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
+FACTORS |= np.uint32(1)
+#: 64-bit words of a sketch.
+SKETCH_WORDS = -(-BANDS * ROWS // 64)
+#: Standard deviations by which a sketch may differ more than expected at the threshold.
+SLACK = 6
+#: Comparisons of one centre or bucket that a task makes in a row; larger groups are dealt over several tasks.
+SHARE = 5000
 #: Words whose hashes a worker remembers.
 REMEMBERED = 1_000_000
 
@@ -68,15 +74,34 @@ def shingle_hashes(words: list[bytes], size: int, hashes: WordHashes) -> np.ndar
 
 
 def signature(values: np.ndarray) -> np.ndarray:
-    """The minimum of each universal hash over the set, as the upper 32 bits."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max)
-    for a in range(0, len(values), 512):
-        np.minimum(least, (values[a:a + 512, None] * FACTORS + OFFSETS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    """The minimum of each universal hash over the set."""
+    least = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    for a in range(0, len(short), 256):
+        np.minimum(least, (short[a:a + 256, None] * FACTORS + OFFSETS).min(axis=0), out=least)
+    return least
+
+
+def sketch(signed: np.ndarray) -> list[int]:
+    """One bit of each minimum, packed into 64-bit words."""
+    bits = np.zeros(64 * SKETCH_WORDS, bool)
+    bits[:len(signed)] = (signed * np.uint32(0x9E3779B1)) >> np.uint32(31)
+    return np.packbits(bits).view(np.int64).tolist()
+
+
+def most_bits_apart(percent: int) -> int:
+    """Bits in which the sketches of two sets at the threshold can differ: half of the unequal minima, and some slack."""
+    n, apart = BANDS * ROWS, (1 - percent / 100) / 2
+    return int(n * apart + SLACK * math.sqrt(n * apart * (1 - apart)))
+
+
+def bits_apart(a: str, b: str) -> str:
+    """SQL for the number of bits in which two sketches differ."""
+    return " + ".join(f"bit_count({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH_WORDS))
 
 
 def signed_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, text, n_shingles, node (digest of the set; null if empty), bands and signature of each document."""
+    """doc_id, text, n_shingles, node (digest of the set; null if empty), bands and sketch of each document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -92,76 +117,99 @@ def signed_sets(docs: DataFrame, size: int) -> DataFrame:
                     bands = [xxhash.xxh3_64_intdigest(signed[i * ROWS:(i + 1) * ROWS].tobytes(), i) - (1 << 63)
                              for i in range(BANDS)]
                     rows.append((len(values), hashlib.blake2b(values.tobytes(), digest_size=16).digest(), bands,
-                                 signed.tobytes()))
-                n, node, bands, signed = zip(*rows)
+                                 sketch(signed)))
+                n, node, bands, sketches = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(n, pa.int64()), pa.array(node, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(signed, pa.binary())],
-                    names=["doc_id", "text", "n_shingles", "node", "bands", "signature"])
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                    names=["doc_id", "text", "n_shingles", "node", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, text string, n_shingles long, node binary, bands array<long>, signature binary")
+        sign, "doc_id long, text string, n_shingles long, node binary, bands array<long>, sketch array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have ``percent`` per cent of their union in common."""
-    pairs = stored(pairs, "pairs")
+    """The distinct pairs (a, b) whose full sets have ``percent`` per cent of their union in common.
+
+    The text of each ``a`` is sent once to every task that compares it, not once a pair. An ``a`` with many partners is
+    dealt over several tasks.
+    """
+    pairs = stored(pairs.distinct(), "pairs")
+    parts = pairs.groupBy("a").agg((F.count("*") / SHARE).cast("int").alias("parts"))
+    pairs = pairs.join(parts, "a").select("a", "b", F.expr("cast(pmod(hash(b), parts + 1) as int)").alias("part"))
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     # One text for each node: copies of a set are equally good.
-    texts = stored(sets.select("node", "signature", "text").join(needed, "node").groupBy("node")
-                   .agg(F.first("signature").alias("signature"), F.first("text").alias("text")), "pair-texts")
-    side = lambda name: texts.select(F.col("node").alias(name), F.col("signature").alias(f"sign_{name}"),
-                                     F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sign_a", "sign_b", "text_a", "text_b")
+    texts = stored(sets.select("node", "text").join(needed, "node").groupBy("node").agg(F.first("text").alias("text")),
+                   "pair-texts")
+    heads = (pairs.select("a", "part").distinct().join(texts.withColumnRenamed("node", "a"), "a")
+             .select("a", "part", F.lit(None).cast("binary").alias("b"), "text"))
+    others = pairs.join(texts.withColumnRenamed("node", "b"), "b").select("a", "part", "b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = (percent / 100 - SIGNATURE_SLACK) * BANDS * ROWS
-        centre, known = None, set()
+        known: set = set()
         for batch in batches:
             linked = []
-            for a, sign_a, sign_b, text_a, text_b in zip(batch.column(0), *batch.columns[2:]):
-                near = np.frombuffer(sign_a.as_py(), np.uint32) == np.frombuffer(sign_b.as_py(), np.uint32)
-                if near.sum() < least:
+            for b, text in zip(batch.column(2), batch.column(3)):
+                if not b.is_valid:  # the head of the pairs that follow
+                    known = shingles(text.as_py(), size)
                     linked.append(False)
                     continue
-                if a.as_py() != centre:
-                    centre, known = a.as_py(), shingles(text_a.as_py(), size)
-                other = shingles(text_b.as_py(), size)
+                other = shingles(text.as_py(), size)
                 common = len(known & other)
                 linked.append(100 * common >= percent * (len(known) + len(other) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], names=["a", "b"]).filter(
+                pa.array(linked, pa.bool_()))
 
-    return stored(both.mapInArrow(compare, "a binary, b binary"), "confirmed")
+    ordered = heads.union(others).repartition("a", "part").sortWithinPartitions("a", "part", "b")
+    return stored(ordered.mapInArrow(compare, "a binary, b binary"), "confirmed")
 
 
-def links_across(shared: DataFrame, found: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between members of one bucket that are in different components so far.
-
-    The join itself compares the full sets, so it gives out links only. A pair that shares several buckets is
-    compared in the first of them.
-    """
-    label = (shared.select("bucket", "node").join(found, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    mixed = label.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    undecided = stored(label.join(mixed.where("low <> high").select("bucket"), "bucket"), "open-buckets")
-
-    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def hashed_sets(sets: DataFrame, size: int) -> DataFrame:
+    """node, bands and all shingle hashes, one row for each node of ``sets`` (node, bands, text)."""
+    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             each = [shingle_hashes(words_of(t.as_py()), size, hashes).view(np.int64) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(each, pa.list_(pa.int64()))],
                                              names=["node", "bands", "hashes"])
 
-    one_each = (sets.select("node", "bands", "text").join(undecided.select("node").distinct(), "node")
-                .groupBy("node").agg(F.first("bands").alias("bands"), F.first("text").alias("text")))
-    full = stored(one_each.mapInArrow(hash_sets, "node binary, bands array<long>, hashes array<long>"), "open-sets")
-    rows = undecided.join(full, "node").withColumn("n", F.size("hashes"))
+    one_each = sets.groupBy("node").agg(F.first("bands").alias("bands"), F.first("text").alias("text"))
+    return one_each.mapInArrow(hash_all, "node binary, bands array<long>, hashes array<long>")
+
+
+def links_across(shared: DataFrame, found: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between nodes of one bucket that are in different components so far.
+
+    At least one node of such a pair is outside the bucket's largest component, so only those nodes are compared with all
+    members. Semi-joins on the sketches first leave the nodes with a similar one across; only these get their sets. The last
+    join compares the sets itself, so it gives out links only. A pair that shares several buckets is compared in the first
+    of them, and buckets with many comparisons are dealt over several tasks.
+    """
+    label = stored(shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "bucket-components")
+    each = label.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = (each.groupBy("bucket").agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("largest"))
+             .where("members > largest.n")
+             .select("bucket", F.col("largest.component").alias("main"),
+                     F.expr(f"int(members * double(members - largest.n) / {SHARE * 1000}) + 1").alias("parts")))
+    members = label.join(mixed, "bucket")
+    every = members.withColumn("part", F.expr("cast(pmod(hash(node), parts) as int)"))
+    minor = members.where("component <> main").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    similar = F.expr(f"""a.bucket = b.bucket and a.part = b.part and a.component <> b.component
+        and {similar_sizes("a", "b", percent)} and {bits_apart("a", "b")} <= {most_bits_apart(percent)}""")
+    minor = stored(minor.alias("a").join(every.alias("b"), similar, "left_semi"), "open-minor")
+    every = stored(every.alias("b").join(minor.alias("a"), similar, "left_semi"), "open-members")
+    nodes = minor.select("node").union(every.select("node")).distinct()
+    full = stored(hashed_sets(sets.select("node", "bands", "text").join(nodes, "node"), size), "open-sets")
     common = "size(array_intersect(a.hashes, b.hashes))"
-    return stored(rows.alias("a").join(rows.alias("b"), F.expr(f"""
-        a.bucket = b.bucket and a.component <> b.component and a.node < b.node
-        and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
-        and array_intersect(a.bands, b.bands)[0] = a.bucket
-        and 100 * {common} >= {percent} * (a.n + b.n - {common})""")).selectExpr("a.node as a", "b.node as b"), "links-across")
+    linked = F.expr(f"""array_intersect(a.bands, b.bands)[0] = a.bucket
+        and 100 * {common} >= {percent} * (a.n + b.n - {common})""")
+    return stored(minor.join(full, "node").alias("a").join(every.join(full, "node").alias("b"), similar & linked)
+                  .selectExpr("a.node as a", "b.node as b"), "links-across")
+
+
+def similar_sizes(a: str, b: str, percent: int) -> str:
+    """SQL that holds where two sets are close enough in size to reach the threshold."""
+    return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,14 +222,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     signed = stored(signed_sets(docs, size).withColumn("row", digest_of_row()), "signed-sets")
     sets = signed.where("node is not null")
-    members = stored(sets.groupBy("node").agg(F.first("bands").alias("bands"))
-                     .select("node", F.explode("bands").alias("bucket")), "buckets")
+    nodes = sets.groupBy("node").agg(F.first(F.struct("bands", "sketch", F.col("n_shingles").alias("n"))).alias("s"))
+    members = stored(nodes.select("node", F.explode("s.bands").alias("bucket")), "buckets")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(members.join(buckets, "bucket"), "shared-buckets")
     weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
-    shared = stored(shared.drop("members").join(weight, "node"), "weighted-buckets")
-    centres = shared.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
-    pairs = (shared.join(centres, "bucket").where("a <> node").select("a", F.col("node").alias("b")).distinct())
+    looks = weight.join(nodes.select("node", "s.sketch", "s.n"), "node")
+    shared = stored(shared.drop("members").join(looks, "node"), "weighted-buckets")
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("weight", "node", "sketch", "n")).alias("a"))
+    pairs = (shared.alias("b").join(centres, "bucket").where("a.node <> b.node")
+             .where(f"{similar_sizes('a', 'b', percent)} and {bits_apart('a', 'b')} <= {most_bits_apart(percent)}")
+             .selectExpr("a.node as a", "b.node as b"))
     links = confirmed(pairs, sets, size, percent)
     found = stored(connected_components(links), "components")
 

@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm.encoding import text_blocks
+from waitlens.llm.rows import set_aside
 
 WINDOW = 5
+#: Text measured at a time. Numbered words and sorted windows take some thirty times as much memory.
+BLOCK_BYTES = 2 << 20
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -38,6 +41,7 @@ class Texts:
     def __init__(self, texts: pa.Array):
         self.rows = len(texts)
         self.texts = texts
+        self._words: tuple[np.ndarray, np.ndarray] | None = None
         buffers = texts.buffers()
         starts = np.frombuffer(buffers[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
@@ -51,11 +55,13 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word (equal words share one), and where each text's words begin."""
-        lists = pc.ascii_split_whitespace(self.texts)
-        words, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-        filled = pc.greater(pc.binary_length(words), 0)
-        kept = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))]).astype(np.int64)
-        return words.filter(filled).dictionary_encode().indices.to_numpy(), kept[starts - starts[0]]
+        if self._words is None:
+            lists = pc.ascii_split_whitespace(self.texts)
+            words, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+            filled = pc.greater(pc.binary_length(words), 0)
+            kept = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))]).astype(np.int64)
+            self._words = words.filter(filled).dictionary_encode().indices.to_numpy(), kept[starts - starts[0]]
+        return self._words
 
     def select(self, rows: np.ndarray) -> Texts:
         return Texts(self.texts.take(pa.array(rows)))
@@ -111,7 +117,7 @@ def base_failed(m: dict[str, np.ndarray]) -> np.ndarray:
 
 def many_symbols(texts: Texts) -> np.ndarray:
     """One markup symbol for every five words or fewer."""
-    return 5 * texts.count(SYMBOLS) > texts.count(b" \n") + 1
+    return 5 * texts.count(SYMBOLS) > np.diff(texts.words()[1])
 
 
 def stuttering(texts: Texts) -> np.ndarray:
@@ -130,7 +136,7 @@ def shouting(texts: Texts) -> np.ndarray:
 
 def odd_word_lengths(texts: Texts) -> np.ndarray:
     """A mean word length outside 2 to 15 characters."""
-    words = np.maximum(texts.count(b" \n") + 1, 1)
+    words = np.diff(texts.words()[1])
     letters = sum_by_text((texts.bytes & 0xC0) != 0x80, texts.starts) - texts.count(SPACES)
     return (letters < 2 * words) | (letters > 15 * words)
 
@@ -150,7 +156,7 @@ def rule_order(sample: DataFrame, rules: tuple[Rule, ...]) -> list[int]:
     """The rules' numbers, by rejections per second on the ``text`` of ``sample``, most first."""
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
                 texts = Texts(block)
                 for i, rule in enumerate(rules):
                     began = time.perf_counter()
@@ -165,17 +171,17 @@ def rule_order(sample: DataFrame, rules: tuple[Rule, ...]) -> list[int]:
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> DataFrame:
     """``docs`` (any columns, with ``text``) with the measures, ``base_failed`` and ``kept`` after its own columns.
 
-    Only the order of the rules comes from the sample, the first ``sample_rows`` rows. A null text has no words and
-    fails. Columns of ``docs`` that share a name with a new one are replaced.
+    Only the order of the rules comes from the sample, ``sample_rows`` rows drawn from the whole table. A null text has
+    no words and fails. Columns of ``docs`` that share a name with a new one are replaced; ``keep_good`` keeps them.
     """
-    order = rule_order(docs.limit(sample_rows), rules)
+    order = rule_order(docs.select("text").orderBy(F.rand(1)).limit(sample_rows), rules)
     added = [*MEASURES, "base_failed", "kept"]
     own = [c for c in docs.columns if c not in added]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for block in text_blocks(batch.column(own.index("text"))):
+            for block in text_blocks(batch.column(own.index("text")), BLOCK_BYTES):
                 texts = Texts(block)
                 found = measure(texts)
                 failed = base_failed(found)
@@ -189,6 +195,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1
                 new = [pa.array(found[m].astype(np.int64)) for m in MEASURES] + [pa.array(failed), pa.array(kept)]
                 yield pa.RecordBatch.from_arrays(columns + new, names=own + added)
                 row += texts.rows
+                del texts, found, failed
+                pa.default_memory_pool().release_unused()
 
     schema = docs.select(*own).schema
     for name in MEASURES:
@@ -196,6 +204,12 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1
     return docs.select(*own).mapInArrow(apply, schema.add("base_failed", "boolean").add("kept", "boolean"))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that no rule rejects, with all their own columns as they are."""
+    marked, restored = set_aside(docs, "text")
+    return restored(judge(marked).where("kept"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for each of the ``documents``."""
     return judge(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).drop("text")

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens.llm.rows import set_aside
 from waitlens.session import scratch_path
 
 
@@ -123,14 +124,15 @@ def spans_text(findings: Column) -> Column:
 
 def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``; overlapping findings become one mark."""
-    found = findings_by_path(docs, ledger, rules)
+    marked, restored = set_aside(docs, "text")
+    found = findings_by_path(marked, ledger, rules)
     start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("at"))
     cut = F.aggregate("findings", start, lambda s, x: F.struct(
         F.when(x["start"] >= s["at"], F.concat(s["kept"], F.substring("text", (s["at"] + 1).cast("int"),
                                                                       (x["start"] - s["at"]).cast("int")), F.lit(mark)))
         .otherwise(s["kept"]).alias("kept"), F.greatest(s["at"], x["end"]).alias("at")))
     text = F.concat(cut["kept"], F.substring("text", (cut["at"] + 1).cast("int"), F.length("text")))
-    return found.withColumn("text", F.when(F.size("findings") > 0, text).otherwise(F.col("text"))).drop("findings")
+    return restored(found.withColumn("text", F.when(F.size("findings") > 0, text).otherwise(F.col("text"))))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
