@@ -22,7 +22,7 @@ MAX_DOCUMENTS, MAX_ATTENTION = 32, 2048 ** 2 * 9 // 10
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return quality.keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
