@@ -53,6 +53,33 @@ def stalled_loads(fact: DataFrame, audit: DataFrame) -> DataFrame:
                     F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows")))
 
 
+def load_history_by_day(audit: DataFrame) -> DataFrame:
+    """Loads started, completed and failed on each calendar day; a load ends on the day of its last event."""
+    ended = lambda status: F.when(F.col("load_status") == status, 1).otherwise(0)
+    day = lambda at, started, done, failed: F.struct(F.to_date(at).alias("load_day"), started.alias("s"), done.alias("c"), failed.alias("f"))
+    days = F.array(day("started_at", F.lit(1), F.lit(0), F.lit(0)),
+                   day("last_event_at", F.lit(0), ended("completed"), ended("failed")))
+    return (load_audit_state(audit).select(F.inline(days)).where("s + c + f > 0").groupBy("load_day")
+            .agg(F.sum("s").alias("loads_started"), F.sum("c").alias("loads_completed"), F.sum("f").alias("loads_failed")))
+
+
+def load_reconciliation(fact: DataFrame, audit: DataFrame) -> DataFrame:
+    """For every load the rows that its log entry promises, the rows that are stored, and the difference.
+
+    Only a completed load may leave rows. Both sides are counted per load before they meet.
+    """
+    rank = F.when(F.col("load_status") == "failed", 2).when(F.col("load_status") == "completed", 1).otherwise(0)
+    last = F.max(F.struct("load_timestamp", rank.alias("rank"), F.col("records_inserted").alias("rows")))["rows"]
+    logged = load_audit_state(audit).select("load_id", "load_status").join(audit.groupBy("load_id").agg(last.alias("promised")), "load_id")
+    logged = logged.withColumn("expected_rows", F.when(F.col("load_status") == "completed", F.col("promised")).otherwise(F.lit(0)))
+    stored = fact.where("load_id is not null").groupBy("load_id").agg(F.count("*").alias("n"))
+    both = logged.withColumn("known", F.lit(True)).join(stored, "load_id", "full")
+    expected = F.when(F.col("known"), F.col("expected_rows")).otherwise(F.lit(0)).cast("bigint")
+    rows = F.coalesce("n", F.lit(0)).cast("bigint")
+    return both.select("load_id", "load_status", expected.alias("expected_rows"), rows.alias("stored_rows"),
+                       (rows - expected).alias("difference"))
+
+
 def warehouse_visible(wh: Warehouse) -> Warehouse:
     """The same warehouse with its fact table narrowed to the visible rows."""
     return wh.with_table("fact_wait_times", visible_fact_rows(wh.fact, wh.audit))
@@ -86,3 +113,22 @@ LOAD_AUDIT_STATE_CHECK_SQL = f"""
 WITH {_STATE_CTE}
 SELECT load_id, source_file, load_status, started_at, last_event_at FROM st
 """
+
+LOAD_HISTORY_BY_DAY_SQL = f"""
+WITH {_STATE_CTE},
+d AS (SELECT started_at::DATE AS load_day, 1 AS s, 0 AS c, 0 AS f FROM st
+      UNION ALL SELECT last_event_at::DATE, 0, (load_status = 'completed')::INT, (load_status = 'failed')::INT FROM st)
+SELECT load_day, sum(s), sum(c), sum(f) FROM d GROUP BY load_day HAVING sum(s) + sum(c) + sum(f) > 0
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH {_STATE_CTE},
+p AS (SELECT ev.load_id, max(records_inserted) AS promised FROM ev JOIN st USING (load_id)
+      WHERE ev.load_status = 'completed' AND load_timestamp = last_event_at GROUP BY ev.load_id),
+e AS (SELECT st.load_id, load_status, CASE WHEN load_status = 'completed' THEN promised ELSE 0 END AS expected
+      FROM st LEFT JOIN p ON st.load_id = p.load_id),
+n AS (SELECT load_id, count(*) AS rows FROM fact_wait_times WHERE load_id IS NOT NULL GROUP BY load_id)
+SELECT coalesce(e.load_id, n.load_id), load_status, CASE WHEN e.load_id IS NULL THEN 0 ELSE expected END, coalesce(rows, 0),
+       coalesce(rows, 0) - CASE WHEN e.load_id IS NULL THEN 0 ELSE expected END
+FROM e FULL JOIN n ON e.load_id = n.load_id
+"""

@@ -81,6 +81,13 @@ def multi_metric_series(wh: Warehouse, metrics: Sequence[str] = (S.P50, S.P90))
                     "data_year", F.col("indicator_result").alias("value")))
 
 
+def multi_metric_pivot(wh: Warehouse) -> DataFrame:
+    """Median and 90th-percentile wait of each series and year side by side, the greatest value where rows repeat."""
+    value = lambda metric: F.max(F.when(F.col("metric_name") == metric, F.col("value")))
+    return multi_metric_series(wh).groupBy("province_name", "reporting_level", "region_name", "procedure_name", "data_year").agg(
+        value(S.P50).alias("p50_days"), value(S.P90).alias("p90_days"))
+
+
 VOLUME_KEYS = ("province_name", "reporting_level", "region_name", "procedure_name", "data_year")
 
 
@@ -219,3 +226,9 @@ SELECT DISTINCT 'province' AS kind, province_name AS value FROM dim_provinces WH
 UNION ALL SELECT DISTINCT 'procedure', procedure_name FROM dim_procedures
 UNION ALL SELECT DISTINCT 'year', CAST(data_year AS VARCHAR) FROM fact_wait_times WHERE data_year IS NOT NULL
 """
+
+MULTI_METRIC_PIVOT_SQL = f"""
+SELECT province_name, reporting_level, region_name, procedure_name, data_year,
+       max(indicator_result) FILTER (metric_name = '50th Percentile'), max(indicator_result) FILTER (metric_name = '90th Percentile')
+FROM ({DETAIL_SQL}) WHERE metric_name IN ('50th Percentile', '90th Percentile') AND indicator_result IS NOT NULL GROUP BY ALL
+"""
