@@ -74,7 +74,7 @@ def with_blank_files(outcomes: DataFrame, sheet: DataFrame) -> DataFrame:
                     F.coalesce("load_status", F.lit("completed")).alias("load_status")))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or no rows if it has not been written yet; any other fault is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -92,13 +92,13 @@ OUTCOME_SCHEMA = ("load_key string, load_id string, source_file string, file_mod
 
 def decided_keys(spark: SparkSession, target_root: str, statuses=("completed",)) -> DataFrame:
     """Load keys of the target warehouse whose load ended with one of ``statuses``."""
-    ledger = _read_or_empty(spark, f"{target_root}/{LEDGER}.parquet", LEDGER_SCHEMA)
-    audit = _read_or_empty(spark, f"{target_root}/{S.AUDIT}.parquet", S.AUDIT_SCHEMA)
+    ledger = read_or_empty(spark, f"{target_root}/{LEDGER}.parquet", LEDGER_SCHEMA)
+    audit = read_or_empty(spark, f"{target_root}/{S.AUDIT}.parquet", S.AUDIT_SCHEMA)
     done = load_audit_state(audit).filter(F.col("load_status").isin(*statuses)).select("load_id")
     return ledger.join(done, "load_id").select("load_key").distinct()
 
 
-def _events(loads: DataFrame, status: str, at, duration: int | None = None) -> DataFrame:
+def load_events(loads: DataFrame, status: str, at, duration: int | None = None) -> DataFrame:
     final = status != "in_progress"
     error = (F.when(F.col("load_status") == "failed",
                     F.lit("Load rejected: a mapped row has a negative or oversized result or a region name over 100 characters"))
@@ -133,7 +133,7 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
               .checkpoint(eager=True))
     to_run.select("load_key", "load_id", *FILE_KEYS).write.mode("append").parquet(f"{target_root}/{LEDGER}.parquet")
     audit_path = f"{target_root}/{S.AUDIT}.parquet"
-    _events(to_run, "in_progress", now).write.mode("append").parquet(audit_path)
+    load_events(to_run, "in_progress", now).write.mode("append").parquet(audit_path)
     try:
         good = broadcast_if_small(to_run.filter(F.col("load_status") == "completed").select("load_key", "load_id"),
                                   FILES_BROADCAST_ROWS)
@@ -150,21 +150,21 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
             "append").parquet(f"{target_root}/{REJECTED}.parquet")
     except Exception as exc:
         failed = to_run.withColumn("load_status", F.lit("failed"))
-        _events(failed, "failed", now, int(time.time() - started)).withColumn(
+        load_events(failed, "failed", now, int(time.time() - started)).withColumn(
             "error_message", F.lit(f"Load aborted: {type(exc).__name__}: {exc}")).write.mode(
             "append").parquet(audit_path)
         raise
     # The outcome comes first: a load that stops between the two is not completed, so it runs and reports again.
     to_run.select("load_key", "load_id", *OUTCOME_COLUMNS).write.mode("append").parquet(
         f"{target_root}/{OUTCOMES}.parquet")
-    _events(to_run, "final", now, int(time.time() - started)).write.mode("append").parquet(audit_path)
+    load_events(to_run, "final", now, int(time.time() - started)).write.mode("append").parquet(audit_path)
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
 def load_outcomes(spark: SparkSession, target_root: str) -> DataFrame:
     """The latest recorded outcome of every load key of the target warehouse."""
-    rec = _read_or_empty(spark, f"{target_root}/{OUTCOMES}.parquet", OUTCOME_SCHEMA)
-    audit = _read_or_empty(spark, f"{target_root}/{S.AUDIT}.parquet", S.AUDIT_SCHEMA)
+    rec = read_or_empty(spark, f"{target_root}/{OUTCOMES}.parquet", OUTCOME_SCHEMA)
+    audit = read_or_empty(spark, f"{target_root}/{S.AUDIT}.parquet", S.AUDIT_SCHEMA)
     state = load_audit_state(audit).select("load_id", F.col("last_event_at"))
     latest = rec.join(state, "load_id").groupBy("load_key").agg(
         F.max(F.struct("last_event_at", *OUTCOME_COLUMNS)).alias("_o"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waitlens import schema as S
 from waitlens.operators.dashboard import dashboard_summary
 from waitlens.operators.series import wait_time_trends_snapshot
+from waitlens.plans.versions import make_current, new_version, read_current
 from waitlens.sources.warehouse import Warehouse
 
 SNAPSHOTS = {"wait_time_trends_snapshot": wait_time_trends_snapshot, "dashboard_summary": dashboard_summary}
@@ -22,16 +23,9 @@ def snapshot_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a stored snapshot."""
-    pointer = spark.read.text(f"{snapshot_path(root, name)}/CURRENT").agg(F.max("value")).first()[0]
-    return spark.read.parquet(f"{snapshot_path(root, name)}/{pointer}")
-
-
-def _publish(spark: SparkSession, root: str, name: str, version: str) -> None:
-    """Add a pointer; earlier ones stay, and readers take the newest, so one is always there."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
-        f"{snapshot_path(root, name)}/CURRENT")
+def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current version of a stored snapshot, or None before the first refresh."""
+    return read_current(spark, snapshot_path(root, name))
 
 
 def refresh_snapshots(spark: SparkSession, wh: Warehouse, root: str, audit_root: str | None = None) -> DataFrame:
@@ -42,12 +36,12 @@ def refresh_snapshots(spark: SparkSession, wh: Warehouse, root: str, audit_root:
     is appended to the audit log as a 'materialized_view_refresh' event.
     """
     started = time.time()
-    version = f"v-{int(started * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     try:
         for name, build in SNAPSHOTS.items():
             build(wh).write.mode("overwrite").parquet(f"{snapshot_path(root, name)}/{version}")
         for name in SNAPSHOTS:
-            _publish(spark, root, name, version)
+            make_current(spark, snapshot_path(root, name), version)
         status = "completed"
         message = f"Materialized views refreshed successfully in {int(time.time() - started)} seconds"
     except Exception as exc:
