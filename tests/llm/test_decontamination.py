@@ -1,6 +1,7 @@
 """Benchmark passages against a plain search for every window."""
 
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -56,10 +57,37 @@ def test_short_items_overlaps_and_odd_rows(spark):
     assert dec.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def plain_near(docs, items, size=10):
+    """Items with a window whose words all lie within nine words of its rarest one, for each text."""
+    texts = [plain_words(t) for _, t in docs]
+    counts = Counter(w for words in texts for w in words)
+    windows = {(tuple(words[i:i + size]), item) for item, text in items if (words := plain_words(text))
+               for i in range(max(1, len(words) - size + 1))}
+    found = []
+    for words in texts:
+        places = defaultdict(list)
+        for i, w in enumerate(words):
+            places[w].append(i)
+        found.append({item for window, item in windows if all(w in places for w in window)
+                      if any(set(window) <= set(words[max(0, i - size + 1):i + size]) for i in places[min(window, key=lambda w: (counts[w], w))])})
+    return sorted(map(len, found))
+
+
 def test_proximity(spark):
-    docs = documents(spark, ["blue then some red and green", "red green", "blue " + "x " * 20 + "red green"])
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    terms = dec.rare_terms(texts, dec.benchmark_windows(documents(spark, ["red green blue"]).withColumnRenamed("doc_id", "item_id"), 10), 2)
-    postings = dec.build_postings(texts, terms.select("term").distinct(), 9)
-    assert {r.doc for r in dec.proximity_matches(postings, terms).collect()} == {0}
-    assert dec.phrase_matches(postings, terms).count() == 0
+    docs = documents(spark, ["blue then some red and green", "red green", "blue " + "x " * 20 + "red green", None]).select("doc_id", "text")
+    items = spark.createDataFrame([(1, "red green blue"), (2, "red green"), (3, None)], "item_id long, text string")
+    got = dec.benchmark_hits(docs, items, proximity=True).collect()
+    assert sorted((r.n_hit, sorted(r.near_ids)) for r in got if r.n_hit) == [(2, [2]), (2, [2])]
+    assert [sorted(r.near_ids) for r in got if not r.n_hit] == [[1, 2]]
+
+
+def test_proximity_equals_a_plain_search(spark):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(data_dir("sf0.001") + "/benchmark.parquet").select("item_id", "text")
+    got = dec.document_contamination(spark, data_dir("sf0.001")).collect()
+    want = plain_near(docs.collect(), items.collect())
+    assert sum(want) > 0 and sorted(r.n_near_items for r in got) == want
+    exact = plain_hits(docs.collect(), items.collect())
+    assert sorted((r.n_hit, r.n_items) for r in got if r.contaminated) == sorted((n, len(i)) for n, i in exact)
+    words = {i: len(plain_words(t)) for i, t in docs.collect()}
+    assert {r.doc_id: r.n_words for r in got} == words

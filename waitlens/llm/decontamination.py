@@ -42,7 +42,7 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
 
 
 def rare_terms(docs: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
-    """The ``lists`` rarest words of each window by their count in ``docs``: term, window, item_ids, place, n_terms.
+    """The ``lists`` rarest words of each window by their count in ``docs``: term, window, item_ids, place, rank, n_terms.
 
     Windows with a word that ``docs`` lack altogether are left out.
     """
@@ -55,7 +55,7 @@ def rare_terms(docs: DataFrame, windows: DataFrame, lists: int) -> DataFrame:
     within = Window.partitionBy("window")
     ranked = (counted.withColumn("rank", F.row_number().over(within.orderBy("n", "term")))
               .withColumn("least", F.min("n").over(within)).where((F.col("least") > 0) & (F.col("rank") <= lists)))
-    return ranked.select("term", "window", "item_ids", "place", F.count("*").over(within).alias("n_terms"))
+    return ranked.select("term", "window", "item_ids", "place", "rank", F.count("*").over(within).alias("n_terms"))
 
 
 def neighbours(terms: DataFrame) -> DataFrame:
@@ -72,15 +72,15 @@ def build_postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     With the columns of ``neighbours``, places where no phrase can match get no posting: neither word next to the term is
     beside it in any window. That index serves exact phrases only.
     """
-    each = docs.select("doc", words_of(F.col("text")).alias("words")).select(
-        "doc", "words", F.posexplode("words").alias("position", "term"))
+    # The neighbours are cut out before the join: should the terms not fit a broadcast, no posting carries its whole text.
+    each = (docs.select("doc", words_of(F.col("text")).alias("words")).select("doc", "words", F.posexplode("words").alias("position", "term"))
+            .select("term", "doc", "position", F.expr("get(words, position - 1)").alias("previous"),
+                    F.expr("get(words, position + 1)").alias("next"), F.expr(f"least(position, {reach})").alias("at"),
+                    F.expr(f"slice(words, greatest(1, position + 1 - {reach}), least(position, {reach}) + 1 + {reach})").alias("near")))
     listed = each.join(terms, "term")
     if "beside" in terms.columns:
-        listed = listed.where("""alone or array_contains(beside, get(words, position - 1))
-                                 or array_contains(beside, get(words, position + 1))""")
-    return listed.select(
-        "term", "doc", "position", F.expr(f"least(position, {reach})").alias("at"),
-        F.expr(f"slice(words, greatest(1, position + 1 - {reach}), least(position, {reach}) + 1 + {reach})").alias("near"))
+        listed = listed.where("alone or array_contains(beside, previous) or array_contains(beside, next)")
+    return listed.select("term", "doc", "position", "at", "near")
 
 
 def phrase_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -95,20 +95,22 @@ def phrase_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def proximity_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Places where all words of a window lie, in any order, within the index's reach of its rarest ones."""
-    return (postings.join(terms, "term").where("size(array_except(window, near)) = 0")
-            .select("doc", "position", "window", "item_ids").distinct())
+    """Places where all words of a window lie, in any order, within the index's reach of its rarest one."""
+    return (postings.join(terms.where("rank = 1"), "term").where("size(array_except(window, near)) = 0")
+            .select("doc", "position", "window", "item_ids"))
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int = 2) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int = 2, proximity: bool = False) -> DataFrame:
     """Benchmark passages in ``docs`` (doc_id, text): doc, n_hit and item_ids for each document with any.
 
     ``n_hit`` counts the document's words inside an occurrence of a window of ``size`` words. ``doc`` is
-    the ``digest_of_row``.
+    the ``digest_of_row``. With ``proximity``, documents that hold all words of a window close together in any order are
+    returned too, and ``near_ids`` names the items of such windows; this needs postings of every place of the rare words.
     """
     texts = docs.select(digest_of_row().alias("doc"), "text")
     terms = stored(rare_terms(texts, benchmark_windows(items, size), lists), "rare-terms")
-    looked_up = stored(neighbours(terms).coalesce(FILES), "looked-up-words")
+    looked_up = terms.select("term").distinct() if proximity else neighbours(terms)
+    looked_up = stored(looked_up.coalesce(FILES), "looked-up-words")
     postings = stored(build_postings(texts, looked_up, size - 1), "postings")
     found = phrase_matches(postings, terms).groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"), F.collect_set("item_ids").alias("items"))
@@ -116,7 +118,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int
     covered = F.expr("""aggregate(spans, struct(0 as n, 0 as upto), (s, x) -> struct(
                             s.n + greatest(0, x.start + x.length - greatest(s.upto, x.start)) as n,
                             greatest(s.upto, x.start + x.length) as upto)).n""")
-    return found.select("doc", covered.cast("long").alias("n_hit"), F.array_distinct(F.flatten("items")).alias("item_ids"))
+    exact = found.select("doc", covered.cast("long").alias("n_hit"), F.array_distinct(F.flatten("items")).alias("item_ids"))
+    if not proximity:
+        return exact
+    near = proximity_matches(postings, terms).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("near_ids"))
+    return near.join(exact, "doc", "full")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -128,10 +134,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> Data
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How far each of the ``documents`` holds passages of the ``benchmark`` items."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    hits = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hits = benchmark_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), proximity=True)
     items = F.coalesce(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), F.array().cast("array<string>"))
     return (docs.select(digest_of_row().alias("doc"), "doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
             .join(hits, "doc", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-                    F.col("n_hit").isNotNull().alias("contaminated")))
+                    F.col("n_hit").isNotNull().alias("contaminated"),
+                    F.coalesce(F.size("near_ids"), F.lit(0)).cast("long").alias("n_near_items")))

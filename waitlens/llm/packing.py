@@ -6,8 +6,8 @@ smallest weighted residual norm among those that can still take it under every c
 
 The packing is planned for all documents together, from the number of pieces of each length alone. Sequences with equal
 contents form groups, so the plan's size depends on the capacity and not on the corpus. Each piece then finds its
-place by its number among the pieces of its length; no token is shuffled. The pieces of a sequence can therefore lie in
-different partitions.
+place by its number among the pieces of its length, which comes from a join with the counts of each length and partition.
+Spark sends these counts to the pieces while they are small. The pieces of a sequence can lie in different partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.encoding import Encoder, text_blocks
@@ -152,26 +152,24 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, max_documents: int = 2
                  weights: tuple[float, float, float] = (1.0, 0.01, 0.01)) -> DataFrame:
     """``pieces`` (length, part, nth and any columns) with ``sequence_id`` and ``offset`` in place of part and nth."""
     pieces = stored(pieces, "pieces")
-    counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).toArrow()
-    length, part, n = (counted[c].to_numpy() for c in ("length", "part", "n"))
-    order = np.lexsort((part, -length))
-    length, part, n = length[order], part[order], n[order]
-    begins = np.flatnonzero(np.diff(length, prepend=0))
-    plan = plan_packing(length[begins], np.add.reduceat(n, begins) if len(n) else n, capacity, max_documents, max_attention,
-                        weights)
-    keys, numbers = part * (capacity + 1) + length, np.cumsum(n) - n
-    order = np.argsort(keys)
-    keys, numbers = keys[order], numbers[order]
+    counted = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
+    totals = counted.groupBy("length").agg(F.sum("n").alias("n")).orderBy(F.desc("length")).toArrow()  # one row a length
+    length, n = totals["length"].to_numpy(), totals["n"].to_numpy()
+    plan = plan_packing(length, n, capacity, max_documents, max_attention, weights)
+    first = np.zeros(capacity + 1, np.int64)
+    first[length] = np.cumsum(n) - n
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = stored(counted.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin")), "piece-numbers")
     own = [c for c in pieces.columns if c not in ("part", "nth")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, part, nth = (batch.column(c).to_numpy() for c in ("length", "part", "nth"))
-            number = numbers[np.searchsorted(keys, part * (capacity + 1) + size)] + nth
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *map(pa.array, plan.places(number, size))],
+            size, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *map(pa.array, plan.places(first[size] + number, size))],
                                              names=[*own, "sequence_id", "offset"])
 
-    return pieces.mapInArrow(place, pieces.select(*own).schema.add("sequence_id", "long").add("offset", "long"))
+    numbered_pieces = pieces.join(begins, ["length", "part"]).select(*own, (F.col("begin") + F.col("nth")).alias("number"))
+    return numbered_pieces.mapInArrow(place, pieces.select(*own).schema.add("sequence_id", "long").add("offset", "long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, max_documents: int = 2048,
