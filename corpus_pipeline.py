@@ -2,7 +2,8 @@
 
 Five stages, each a function of (spark, docs, folder) that returns a DataFrame: weak texts go, one document of each
 near-duplicate group stays, documents with benchmark passages go, secrets are blanked out, and the rest is packed.
-The stages before the last return the columns of ``documents``. ``run`` stores each stage's rows for the next.
+The stages before the last return the columns of ``documents``, also extra ones of any name. ``run`` stores each stage's rows
+for the next. Null, empty and very short texts fail the quality rules. Of repeated rows and repeated texts one stays.
 """
 
 from __future__ import annotations
@@ -42,9 +43,13 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences of 2048 tokens within the limits above."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER),
-                                  max_documents=MAX_DOCUMENTS, max_attention=MAX_ATTENTION)
+    """Tokenise the documents and pack them into training sequences of 2048 tokens within the limits above.
+
+    The pieces of a sequence lie together and in order, so a trainer reads them without another shuffle.
+    """
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER),
+                                    max_documents=MAX_DOCUMENTS, max_attention=MAX_ATTENTION)
+    return pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [("quality rules", keep_good), ("near-duplicates", keep_one_of_each_group),

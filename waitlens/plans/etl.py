@@ -126,7 +126,7 @@ def run_workbook_load(sheet: DataFrame, wh: Warehouse, target_root: str, run_id:
     started = time.time()
     now = F.localtimestamp()
     rows = plan_rows(sheet, wh).checkpoint(eager=True)
-    outcomes = with_blank_files(plan_outcomes(rows), sheet)
+    outcomes = with_blank_files(plan_outcomes(rows), sheet).checkpoint(eager=True)
     done = decided_keys(spark, target_root)
     to_run = (outcomes.join(done, "load_key", "left_anti")
               .withColumn("load_id", load_id_of(F.col("source_file"), F.col("file_modified_at"), F.lit(run_id)))

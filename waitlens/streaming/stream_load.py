@@ -3,45 +3,77 @@
 Each micro-batch
 
 1. stores its rows under the target as ``landed_rows/batch=<id>`` (overwritten if the batch is replayed, so replays add
-   nothing),
-2. loads every landed file that has no final outcome yet and got no rows in this batch, as in the batch load.
+   nothing), by the month of their file, and lists the files that it brought rows of,
+2. loads every file with rows that no load has seen yet, once a micro-batch brings no more of it.
 
-A file whose rows span consecutive micro-batches is therefore still one load, and files may land in any order. After a
-stop the next run resumes at the stream's checkpoint and redoes any load that did not end. ``finish_stream_load`` loads
-what the last micro-batch left, once the input is known to be whole.
+A file whose rows span consecutive micro-batches is therefore one load, and files may land in any order. Rows that arrive for
+a file already loaded make it load again as a whole; the earlier load is retired first, so its rows are no longer visible. A
+micro-batch reads only the months of the files that it loads. After a stop the next run resumes at the stream's checkpoint and
+redoes any load that did not end. ``finish_stream_load`` loads what the last micro-batch left, once the input is whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from waitlens import schema as S
+from waitlens.operators.audit import load_audit_state
 from waitlens.operators.staging import load_id_of
-from waitlens.plans.etl import decided_keys, load_outcomes, run_workbook_load
+from waitlens.plans.etl import LEDGER, LEDGER_SCHEMA, load_events, load_outcomes, read_or_empty, run_workbook_load
+from waitlens.session import stored
 from waitlens.sources.warehouse import Warehouse
 
-LANDED = "landed_rows"
+LANDED, FILES, LOADED = "landed_rows", "landed_files", "loaded_files"
+LANDED_SCHEMA = T.StructType([*S.SHEET_ROWS_SCHEMA.fields, T.StructField("landed_month", T.DateType())])
+FILES_SCHEMA, LOADED_SCHEMA = "load_key string, landed_month date, batch bigint", "load_key string, seen bigint"
 
 
-def _load_pending(spark: SparkSession, wh: Warehouse, target_root: str, still_landing: DataFrame | None = None) -> None:
-    """Load every landed file without a final outcome, whatever its modification time, but for those still landing."""
-    landed = (spark.read.schema(S.SHEET_ROWS_SCHEMA).parquet(f"{target_root}/{LANDED}.parquet")
-              .withColumn("load_key", load_id_of(F.col("source_file"), F.col("file_modified_at"))))
-    waiting = landed.join(decided_keys(spark, target_root, ("completed", "failed")), "load_key", "left_anti")
-    if still_landing is not None:
-        open_keys = still_landing.select(load_id_of(F.col("source_file"), F.col("file_modified_at")).alias("load_key"))
-        waiting = waiting.join(open_keys.distinct(), "load_key", "left_anti")
-    run_workbook_load(waiting.drop("load_key"), wh, target_root)
+def _file_key() -> Column:
+    return load_id_of(F.col("source_file"), F.col("file_modified_at")).alias("load_key")
+
+
+def _pending_files(spark: SparkSession, target_root: str, still_landing: int | None) -> DataFrame:
+    """Files with rows from a later batch than any load of them has seen, but for those of the batch ``still_landing``."""
+    landed = read_or_empty(spark, f"{target_root}/{FILES}.parquet", FILES_SCHEMA).groupBy("load_key", "landed_month").agg(
+        F.max("batch").alias("seen"))
+    loaded = read_or_empty(spark, f"{target_root}/{LOADED}.parquet", LOADED_SCHEMA).groupBy("load_key").agg(F.max("seen").alias("before"))
+    pending = landed.join(loaded, "load_key", "left").where("before is null or seen > before")
+    return pending if still_landing is None else pending.where(F.col("seen") != still_landing)
+
+
+def _retire_loads(spark: SparkSession, target_root: str, files: DataFrame) -> None:
+    """Close the completed loads of ``files``, whose rows are about to be loaded again with those that came late."""
+    audit_path = f"{target_root}/{S.AUDIT}.parquet"
+    state = load_audit_state(read_or_empty(spark, audit_path, S.AUDIT_SCHEMA)).where("load_status = 'completed'")
+    ledger = read_or_empty(spark, f"{target_root}/{LEDGER}.parquet", LEDGER_SCHEMA).select("load_key", "load_id")
+    old = stored(state.join(ledger, "load_id").join(files, "load_key", "left_semi").drop("load_key")
+                 .withColumn("load_status", F.lit("failed")), "retired-loads")
+    load_events(old, "failed", F.localtimestamp()).withColumn(
+        "error_message", F.lit("Load replaced: more rows of its file arrived")).write.mode("append").parquet(audit_path)
+
+
+def _load_pending(spark: SparkSession, wh: Warehouse, target_root: str, still_landing: int | None = None) -> None:
+    pending = stored(_pending_files(spark, target_root, still_landing), "pending-files")
+    months = [r.landed_month for r in pending.select("landed_month").distinct().collect()]  # bounded by the calendar
+    if not months:
+        return
+    _retire_loads(spark, target_root, pending.select("load_key"))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{target_root}/{LANDED}.parquet").where(F.col("landed_month").isin(months))
+    rows = landed.withColumn("load_key", _file_key()).join(pending.select("load_key"), "load_key", "left_semi")
+    run_workbook_load(rows.select(*S.SHEET_ROWS_SCHEMA.names), wh, target_root)
+    pending.select("load_key", "seen").write.mode("append").parquet(f"{target_root}/{LOADED}.parquet")
 
 
 def _batch_handler(wh: Warehouse, target_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{target_root}/{LANDED}.parquet/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        _load_pending(batch.sparkSession, wh, target_root,
-                      batch.sparkSession.read.schema(S.SHEET_ROWS_SCHEMA).parquet(path))
+        spark, path = batch.sparkSession, f"{target_root}/{LANDED}.parquet/batch={batch_id}"
+        batch.withColumn("landed_month", F.trunc("file_modified_at", "month")).write.mode("overwrite").partitionBy("landed_month").parquet(path)
+        files = read_or_empty(spark, path, LANDED_SCHEMA).select(_file_key(), "landed_month").distinct()
+        files.write.mode("overwrite").parquet(f"{target_root}/{FILES}.parquet/batch={batch_id}")
+        _load_pending(spark, wh, target_root, batch_id)
     return handle
 
 
