@@ -108,7 +108,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 10, lists: int
     returned too, and ``near_ids`` names the items of such windows; this needs postings of every place of the rare words.
     """
     texts = docs.select(digest_of_row().alias("doc"), "text")
-    terms = stored(rare_terms(texts, benchmark_windows(items, size), lists), "rare-terms")
+    terms = stored(rare_terms(texts, benchmark_windows(items, size), lists).coalesce(FILES), "rare-terms")
     looked_up = terms.select("term").distinct() if proximity else neighbours(terms)
     looked_up = stored(looked_up.coalesce(FILES), "looked-up-words")
     postings = stored(build_postings(texts, looked_up, size - 1), "postings")
