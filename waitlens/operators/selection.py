@@ -22,9 +22,8 @@ def latest_year(wh: Warehouse) -> DataFrame:
 
 
 def in_latest_year(wh: Warehouse, detail: DataFrame) -> DataFrame:
-    """Rows of ``detail`` from the latest data year, via a join to the broadcast one-row maximum."""
-    latest = F.broadcast(latest_year(wh))
-    return detail.join(latest, detail["data_year"] == latest["latest_year"]).drop("latest_year")
+    """Rows of ``detail`` from the latest data year; the scan skips the files and partitions of other years."""
+    return detail.where(F.col("data_year") == latest_year(wh).scalar())
 
 
 def selection_points(wh: Warehouse, province: str | None = None, procedure: str | None = None,

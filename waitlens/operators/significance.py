@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from waitlens import schema as S
 from waitlens.functions import labels as L
@@ -23,55 +20,49 @@ from waitlens.sources.warehouse import Warehouse
 
 ORDER = ("data_year", "reporting_level", "region_name")
 
+# Values of decimal(10,2) as whole hundredths above the least one: below 16 ** 9, so nine digits of four bits each.
+CODE_OFFSET, DIGIT_BITS, DIGITS, DIGIT_PLACES = 10 ** 10, 4, 16, 9
+
 
 def fixed_text(x: Column, digits: int) -> Column:
     """Fixed-decimal text of a double, rounding the exact binary value halves to even."""
     return F.regexp_replace(F.format_number(x, digits), ",", "")
 
 
-def _kendall_s(pdf: pd.DataFrame) -> pd.DataFrame:
-    """S = sum over ordered pairs of sign(later - earlier), from counted steps in O(n log n)."""
-    pdf = pdf.sort_values(list(ORDER) + ["v"], na_position="first", kind="mergesort")
-    values = pdf["v"].to_numpy(dtype=float)
-    counts = pdf["k"].to_numpy(dtype=np.int64)
-    distinct = np.unique(values)
-    ranks = np.searchsorted(distinct, values) + 1
-    tree = [0] * (len(distinct) + 1)
-
-    def prefix(i: int) -> int:
-        total = 0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        return total
-
-    s = 0
-    seen = 0
-    for r, c in zip(ranks.tolist(), counts.tolist()):
-        less = prefix(r - 1)
-        greater = seen - prefix(r)
-        s += c * (less - greater)
-        i = r
-        while i < len(tree):
-            tree[i] += c
-            i += i & -i
-        seen += c
-    keys = {k: pdf[k].iloc[0] for k in SERIES}
-    return pd.DataFrame([{**keys, "n": int(seen), "s": int(s)}])
+def ordered_pair_signs(points: DataFrame, value: str = "indicator_result") -> DataFrame:
+    """Per series the points ``n`` and ``s``, the sum of sign(later - earlier) over all pairs of points.
 
+    Points of one year, level and region are ordered by value, so each of their pairs with different values counts 1.
+    Two values of different years, levels or regions compare by the first digit in which they differ. For each digit
+    place, the points that share all higher digits are counted by digit and added up in series order. A window thus
+    holds one row per year, level and region at most, however many points a series has.
+    """
+    code = (F.col(value).cast("decimal(10,2)") * 100 + CODE_OFFSET).cast("bigint")
+    steps = points.groupBy(*SERIES, *ORDER, code.alias("code")).agg(F.count(F.lit(1)).alias("k"))
+    inside = steps.groupBy(*SERIES, *ORDER).agg(F.sum("k").alias("n"), F.sum(F.col("k") * F.col("k")).alias("same")).select(
+        *SERIES, "n", F.expr("(n * n - same) div 2").alias("s"))
+
+    places = F.array(*[F.struct(F.lit(i).alias("place"), F.shiftright("code", DIGIT_BITS * (i + 1)).alias("higher"),
+                                F.shiftright("code", DIGIT_BITS * i).bitwiseAND(DIGITS - 1).alias("digit"))
+                       for i in range(DIGIT_PLACES)])
+    up_to = [F.sum(F.when(F.col("digit") <= d, F.col("k")).otherwise(0)).alias(f"c{d}") for d in range(DIGITS)]
+    counts = (steps.select(*SERIES, *ORDER, "k", F.inline(places))
+              .groupBy(*SERIES, "place", "higher", *ORDER).agg(*up_to))
+    earlier = (Window.partitionBy(*SERIES, "place", "higher").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("*", *[F.coalesce(F.sum(f"c{d}").over(earlier), F.lit(0)).alias(f"e{d}") for d in range(DIGITS)])
+    signs = F.lit(0).cast("bigint")
+    for d in range(DIGITS):
+        own = F.col(f"c{d}") - (F.col(f"c{d - 1}") if d else F.lit(0))
+        smaller, greater = F.col(f"e{d - 1}") if d else F.lit(0), F.col(f"e{DIGITS - 1}") - F.col(f"e{d}")
+        signs = signs + own * (smaller - greater)
+    between = counts.select(*SERIES, F.lit(0).cast("bigint").alias("n"), signs.alias("s"))
+    return inside.unionByName(between).groupBy(*SERIES).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
 
-def mann_kendall(points: DataFrame, value: str = "indicator_result", min_points: int = 3) -> DataFrame:
-    """Mann-Kendall S, z and two-sided p per series (points in year, level, region, value order).
 
-    Identical points are counted map-side first; each series then arrives in
-    one pandas group holding its distinct points only.
-    """
-    steps = (points.groupBy(*SERIES, *ORDER, F.col(value).cast("double").alias("v"))
-             .agg(F.count(F.lit(1)).alias("k")))
-    schema = T.StructType([T.StructField("province_name", T.StringType()),
-                           T.StructField("procedure_name", T.StringType()),
-                           T.StructField("n", T.LongType()), T.StructField("s", T.LongType())])
-    res = steps.groupBy(*SERIES).applyInPandas(_kendall_s, schema).filter(F.col("n") >= min_points)
+def mann_kendall(points: DataFrame, value: str = "indicator_result", min_points: int = 3) -> DataFrame:
+    """Mann-Kendall S, z and two-sided p per series (points in year, level, region, value order)."""
+    res = ordered_pair_signs(points, value).filter(F.col("n") >= min_points)
     n = F.col("n").cast("double")
     var = n * (n - 1) * (2 * n + 5) / 18
     s = F.col("s")

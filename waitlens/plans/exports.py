@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
-import shutil
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,27 +41,42 @@ def benchmark_compliance_export(wh: Warehouse, year: int = 2023) -> DataFrame:
 def write_csv(df: DataFrame, out_dir: str, prefix: str, run_date: dt.date | None = None) -> tuple[int, str | None]:
     """Write ``df`` as one CSV file with a header named ``{prefix}{YYYYMMDD}.csv``; no file for no rows.
 
-    Spark writes the single part into a new folder next to the target, which
-    is then renamed to the dated file name; the folder made here is removed.
+    The rows keep the order of ``df``. Spark writes them into a new folder in
+    ``out_dir``, which may lie on any file system that Spark can reach. The
+    file then takes its dated name in one step, in place of an earlier one of
+    that day, and the folder made here is removed.
     Returns (rows written, path or None).
     """
-    stamp = (run_date or dt.date.today()).strftime("%Y%m%d")
-    target = os.path.join(out_dir, f"{prefix}{stamp}.csv")
-    staged = df.persist()
+    spark, stamp = df.sparkSession, (run_date or dt.date.today()).strftime("%Y%m%d")
+    target = f"{out_dir.rstrip('/')}/{prefix}{stamp}.csv"
+    staged = df.withColumn("_place", F.monotonically_increasing_id()).persist()
     try:
         n = staged.count()
         if n == 0:
             return 0, None
-        part_dir = os.path.join(out_dir, f".{prefix}{stamp}.parts")
-        staged.coalesce(1).write.mode("overwrite").option("header", True).csv(part_dir)
-        part = glob.glob(os.path.join(part_dir, "part-*.csv"))[0]
-        os.replace(part, target)
-        shutil.rmtree(part_dir)
+        parts = f"{out_dir.rstrip('/')}/.{prefix}{stamp}-{uuid.uuid4().hex}"
+        staged.repartition(1).sortWithinPartitions("_place").drop("_place").write.option("header", True).csv(parts)
+        _take_single_part(spark, parts, target)
         return n, target
     finally:
         staged.unpersist()
 
 
+def _take_single_part(spark: SparkSession, parts: str, target: str) -> None:
+    """Rename the one file that Spark wrote into ``parts`` to ``target`` and remove the folder, by Hadoop's file interface."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(parts)
+    files = folder.getFileSystem(conf)
+    folder = files.makeQualified(folder)
+    part = next(f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-"))
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(folder.toUri(), conf)
+    context.rename(part, files.makeQualified(jvm.org.apache.hadoop.fs.Path(target)), options)
+    files.delete(folder, True)
+
+
 def report_suite(spark: SparkSession, wh: Warehouse, out_dir: str, report: str = "all",
                  run_date: dt.date | None = None) -> DataFrame:
     """Write the requested reports ('all' or one of provincial, trends, benchmark); one row per report."""
