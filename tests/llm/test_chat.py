@@ -38,6 +38,13 @@ def test_best_branch_of_a_tree(spark):
     assert told == {("a", n): [f"m{m}" for m in path(n)] for n in ranked[:2]} | {("b", 69): [f"c{n}" for n in range(70)]}
 
 
+def test_repeated_messages_are_said_once(spark):
+    rows = [("a", 1, None, "user", "hello", 1.0)] * 3 + [("a", 2, 1, "assistant", "yes", 0.5), ("a", 2, 1, "assistant", "no", 0.4),
+                                                         ("a", 2, 7, "assistant", "lost", None), ("a", 3, 2, None, None, None)]
+    got = chat.format_replies(spark.createDataFrame(rows, MESSAGES), branches=9).collect()
+    assert [chat.read_turns(r.text) for r in got] == [[("user", "hello"), ("assistant", "yes"), ("", "")]]
+
+
 def test_circles_are_refused(spark):
     with pytest.raises(ValueError):
         chat.reply_paths(spark.createDataFrame([("a", 1, 2, "", "", 0.0), ("a", 2, 1, "", "", 0.0)], MESSAGES)).count()

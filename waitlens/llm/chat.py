@@ -82,12 +82,25 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     return paths
 
 
+def single_messages(messages: DataFrame) -> DataFrame:
+    """One row for each tree_id and node_id: the one with the highest score, then the greatest parent_id, role and text."""
+    fields = ["score", "parent_id", "role", "text"]
+    return (messages.groupBy("tree_id", "node_id").agg(F.max(F.struct(*fields)).alias("said"))
+            .select("tree_id", "node_id", *[F.col(f"said.{c}").alias(c) for c in fields]))
+
+
 def format_replies(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths of each tree as conversations: tree_id, leaf, score, text and loss_spans.
 
     ``messages`` has tree_id and node_id (not null), parent_id, role, text and score. Null roles and texts are empty,
-    a null score is zero. Ties between paths go to the smaller leaf.
+    a null score is zero. Ties between paths go to the smaller leaf. A message that came more than once is said once, as
+    ``single_messages`` chooses it.
     """
+    return format_single_replies(stored(single_messages(messages), "reply-messages"), branches)
+
+
+def format_single_replies(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The same for messages whose node ids are known to be unique within their tree."""
     said = messages.select("tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = reply_paths(messages)
@@ -122,7 +135,7 @@ def thread_messages(turns: DataFrame) -> DataFrame:
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format all conversations, write them, read them back, and give digests of the turns and the learned text."""
-    written = stored(format_replies(thread_messages(turns)), "conversations")
+    written = stored(format_single_replies(thread_messages(turns)), "conversations")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
