@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from waitlens import schema as S
 from waitlens.operators.dashboard import dashboard_summary
-from waitlens.operators.series import wait_time_trends_snapshot
+from waitlens.operators.series import ORDER_KEYS, SERIES_KEYS, provincial_points, three_point_trends
 from waitlens.plans.versions import make_current, new_version, read_current
 from waitlens.sources.warehouse import Warehouse
 
-SNAPSHOTS = {"wait_time_trends_snapshot": wait_time_trends_snapshot, "dashboard_summary": dashboard_summary}
+TRENDS, SUMMARY = "wait_time_trends_snapshot", "dashboard_summary"
 REFRESH_SOURCE = "materialized_view_refresh"
 
+# The trends are stored in this many parts, each with whole series, and only changed parts are renewed.
+SERIES_PARTS = 64
+PARTS_SCHEMA = "part bigint, points bigint, checksum decimal(38,0), folder string"
+TRENDS_SCHEMA = ("province_name string, procedure_name string, metric_name string, data_year int, reporting_level string, "
+                 "region_name string, current_value decimal(10,2), previous_year_value decimal(10,2), "
+                 "two_years_ago_value decimal(10,2), yoy_change_percent double, trend_direction string")
+
 
 def snapshot_path(root: str, name: str) -> str:
     """Readers resolve a snapshot through its pointer file, which names the current version folder."""
@@ -25,22 +32,50 @@ def snapshot_path(root: str, name: str) -> str:
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of a stored snapshot, or None before the first refresh."""
-    return read_current(spark, snapshot_path(root, name))
+    current = read_current(spark, snapshot_path(root, name))
+    if name != TRENDS or current is None:
+        return current
+    folders = [f"{snapshot_path(root, name)}/{r.folder}" for r in current.select("folder").collect()]
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], TRENDS_SCHEMA)
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn("part", F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(SERIES_PARTS)))
+
+
+def _write_trends(spark: SparkSession, wh: Warehouse, path: str, version: str) -> None:
+    """Write the parts whose points changed since the current version, and the new version's list of all parts.
+
+    A part has changed when the number or the checksum of its points has. The checksum adds up a 64-bit hash of every
+    point, so it needs no shuffle of the points and any order of loading gives the same.
+    """
+    points = _with_part(provincial_points(wh))
+    point = F.xxhash64(*SERIES_KEYS, *ORDER_KEYS, F.col("indicator_result"), F.col("region_name").isNull())
+    found = points.groupBy("part").agg(F.count(F.lit(1)).alias("points"),
+                                       F.sum(point.cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum")).collect()
+    current = read_current(spark, path)
+    stored = {} if current is None else {(r.part, r.points, r.checksum): r.folder for r in current.collect()}
+    changed = [r.part for r in found if tuple(r) not in stored]
+    if changed:
+        trends = _with_part(three_point_trends(points.where(F.col("part").isin(changed))))
+        trends.repartition("part", "data_year").write.partitionBy("part").parquet(f"{path}/data-{version}")
+    parts = [(*r, stored.get(tuple(r), f"data-{version}/part={r.part}")) for r in found]
+    spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.parquet(f"{path}/{version}")
 
 
 def refresh_snapshots(spark: SparkSession, wh: Warehouse, root: str, audit_root: str | None = None) -> DataFrame:
-    """Recompute both snapshots into new version folders, then switch their pointers; never raises.
+    """Bring both snapshots up to date in new versions, then switch their pointers; never raises.
 
-    A snapshot is written completely before its pointer moves, so readers see
-    either the old or the new version, never a half-written one. The outcome
-    is appended to the audit log as a 'materialized_view_refresh' event.
+    Trends are computed again only for parts with changed series; the new version keeps the files of all others. A
+    snapshot is written completely before its pointer moves, so readers see either the old or the new version, never a
+    half-written one. The outcome is appended to the audit log as a 'materialized_view_refresh' event.
     """
     started = time.time()
     version = new_version()
     try:
-        for name, build in SNAPSHOTS.items():
-            build(wh).write.mode("overwrite").parquet(f"{snapshot_path(root, name)}/{version}")
-        for name in SNAPSHOTS:
+        _write_trends(spark, wh, snapshot_path(root, TRENDS), version)
+        dashboard_summary(wh).write.parquet(f"{snapshot_path(root, SUMMARY)}/{version}")
+        for name in (TRENDS, SUMMARY):
             make_current(spark, snapshot_path(root, name), version)
         status = "completed"
         message = f"Materialized views refreshed successfully in {int(time.time() - started)} seconds"
