@@ -58,7 +58,8 @@ def _write_trends(spark: SparkSession, wh: Warehouse, path: str, version: str) -
     changed = [r.part for r in found if tuple(r) not in stored]
     if changed:
         trends = _with_part(three_point_trends(points.where(F.col("part").isin(changed))))
-        trends.repartition("part", "data_year").write.partitionBy("part").parquet(f"{path}/data-{version}")
+        # Small parts get one file each, large ones are split over tasks.
+        trends.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(f"{path}/data-{version}")
     parts = [(*r, stored.get(tuple(r), f"data-{version}/part={r.part}")) for r in found]
     spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.parquet(f"{path}/{version}")
 
