@@ -4,8 +4,6 @@ import csv
 import datetime as dt
 import os
 
-import pytest
-
 from waitlens import schema as S
 from waitlens.plans import exports
 
