@@ -4,9 +4,10 @@ import math
 
 import pytest
 
+from waitlens import schema as S
 from waitlens.operators import significance, trends
 
-from .small import series, small_warehouse
+from .small import fact_row, series, small_warehouse
 
 ONTARIO = [100, 110, 125, 120, 140]
 QUEBEC = [90, 85, 95, 80, 70]
@@ -36,6 +37,16 @@ def test_series_trend_fit(wh):
     assert ab.slope == 0.0 and ab.r_squared == 1.0 and ab.trend_category == "Decreasing"
 
 
+def test_slope_halfway_between_roundings(spark):
+    # Four rows in each of two years: the slope is the difference of the means, 0.0025 and 0.0075, and rounds to the even digit.
+    def rows(province, *later):
+        return [fact_row(province, "Hip Replacement", S.P50, year, value, region=str(i))
+                for year, values in ((2019, [70.1] * 4), (2020, later)) for i, value in enumerate(values)]
+    got = by_province(trends.series_trend_fit(small_warehouse(
+        spark, rows("Ontario", 70.1, 70.1, 70.1, 70.11) + rows("Quebec", 70.1, 70.11, 70.11, 70.11))))
+    assert (got["Ontario"].slope, got["Quebec"].slope) == (0.002, 0.008)
+
+
 def test_trend_metrics(wh):
     r = by_province(trends.trend_metrics(wh))
     on, qc, ab = r["Ontario"], r["Quebec"], r["Alberta"]
