@@ -1,10 +1,11 @@
-"""Decode a folder of spreadsheet workbooks (.xlsx) into landed sheet rows on the executors.
+"""Decode a folder of spreadsheet workbooks (.xlsx) into landed sheet rows on the executors, at once or as files arrive.
 
 Spark lists and reads the files (``binaryFile``); each workbook is decoded in
 one task with ``zipfile`` and an XML parser: the sheet is found by name, the
 header row names the columns, and every later row becomes one text row with
 its file, row number and the file's modification time. Cells keep the text
-as stored (shared or inline strings, or the number as written).
+as stored (shared or inline strings, or the number as written). A file that is no
+readable workbook with that sheet gives one blank row, so that a load lists it with no rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +38,9 @@ HEADER_NAMES = {
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+#: What reading a damaged, encrypted or foreign file raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, NotImplementedError, RuntimeError)
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -56,9 +61,8 @@ def decode_workbook(content: bytes, sheet_name: str = SHEET_NAME, header_row: in
         book = ET.fromstring(zf.read("xl/workbook.xml"))
         rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-        rid = next(s.get(f"{{{_NS['r']}}}id") for s in book.iter(f"{{{_NS['m']}}}sheet")
-                   if s.get("name") == sheet_name)
-        target = targets[rid].lstrip("/")
+        sheets = {s.get("name"): s.get(f"{{{_NS['r']}}}id") for s in book.iter(f"{{{_NS['m']}}}sheet")}
+        target = targets[sheets[sheet_name]].lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
@@ -96,19 +100,34 @@ def _decode_batches(sheet_name: str, header_row: int, prefix: str):
                 stamp = pd.Timestamp(modified).tz_localize(None) if pd.Timestamp(modified).tzinfo else modified
                 try:
                     rows = list(decode_workbook(bytes(content), sheet_name, header_row))
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, StopIteration):
-                    rows = [(None, {})]  # not such a workbook: one blank row, so that the load reports the file
+                except UNREADABLE:
+                    rows = [(None, {})]
                 yield pd.DataFrame([{"source_file": name, "source_row": number, "file_modified_at": stamp,
                                      **{c: cells.get(c) for c in S.SHEET_COLUMNS}} for number, cells in rows],
                                    columns=[f.name for f in S.SHEET_ROWS_SCHEMA.fields]).astype({"source_row": "Int64"})
     return run
 
 
+def _decoded(files: DataFrame, sheet_name: str, header_row: int, strip_prefix: str | None) -> DataFrame:
+    return files.select("path", "modificationTime", "content").mapInPandas(
+        _decode_batches(sheet_name, header_row, strip_prefix or ""), S.SHEET_ROWS_SCHEMA)
+
+
 def decode_workbooks(spark: SparkSession, folder: str, sheet_name: str = SHEET_NAME,
                      header_row: int = HEADER_ROW, strip_prefix: str | None = None) -> DataFrame:
     """Landed sheet rows of every ``.xlsx`` file under ``folder`` (searched recursively)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
-    prefix = strip_prefix if strip_prefix is not None else ""
-    return files.select("path", "modificationTime", "content").mapInPandas(
-        _decode_batches(sheet_name, header_row, prefix), S.SHEET_ROWS_SCHEMA)
+    return _decoded(files, sheet_name, header_row, strip_prefix)
+
+
+def follow_workbooks(spark: SparkSession, folder: str, sheet_name: str = SHEET_NAME, header_row: int = HEADER_ROW,
+                     strip_prefix: str | None = None, files_per_trigger: int = 1_000) -> DataFrame:
+    """The same rows as a stream that follows the folder.
+
+    Spark deals each micro-batch's files out by size, so a large workbook has a task of its own. A file that is written again
+    under its name comes again, with its new modification time.
+    """
+    files = (spark.readStream.format("binaryFile").schema(FILES_SCHEMA).option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger).load(folder))
+    return _decoded(files, sheet_name, header_row, strip_prefix)

@@ -77,15 +77,20 @@ def _batch_handler(wh: Warehouse, target_root: str):
     return handle
 
 
+def load_stream(rows: DataFrame, wh: Warehouse, target_root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Load a stream of sheet rows, such as ``follow_workbooks`` gives; with ``available_now`` it stops once the input is consumed."""
+    writer = (rows.writeStream.foreachBatch(_batch_handler(wh, target_root))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def start_stream_load(spark: SparkSession, landing_dir: str, wh: Warehouse, target_root: str,
                       checkpoint_dir: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; with ``available_now`` it stops once the input is consumed."""
+    """Start the stream over the Parquet files of sheet rows that land in ``landing_dir``."""
     stream = (spark.readStream.schema(S.SHEET_ROWS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
-    writer = (stream.writeStream.foreachBatch(_batch_handler(wh, target_root))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return load_stream(stream, wh, target_root, checkpoint_dir, available_now)
 
 
 def finish_stream_load(spark: SparkSession, wh: Warehouse, target_root: str) -> DataFrame:
