@@ -108,3 +108,12 @@ def test_column_completeness(sheet):
     assert tuple(found["source_row"])[1:] == (5, 5, 100.0, False, True)
     without = {r.column_name: r.is_valid for r in staging.column_completeness(sheet.where("source_row <> 5")).collect()}
     assert [c for c, valid in without.items() if not valid] == ["region_name"]
+
+
+def test_approximate_quartiles_stay_within_their_rank_error(spark):
+    values = [(7 * i) % 400 for i in range(400)]  # 0 to 399, mixed, so a value is its own rank
+    wh = small_warehouse(spark, [fact_row("Ontario", HIP, S.P50, 2023, v, region=str(v)) for v in values] + series("Quebec", KNEE, [8], 2023))
+    got = {r.province_name: r for r in summaries.approximate_wait_quartiles(wh, accuracy=100).collect()}
+    assert tuple(got["Quebec"]) == (KNEE, "Quebec", 1, 8.0, 8.0, 8.0) and got["Ontario"].records == 400
+    for share, value in zip((0.25, 0.5, 0.75), tuple(got["Ontario"])[3:]):
+        assert abs(value - share * 400) <= 400 / 100 + 1
