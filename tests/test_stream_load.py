@@ -1,6 +1,7 @@
 """Streamed loads: the same outcome and the same visible rows as one batch load, whatever lands when."""
 
 import datetime as dt
+import glob
 
 from waitlens import schema as S
 from waitlens.operators.audit import visible_fact_rows
@@ -30,3 +31,18 @@ def test_parts_of_a_file_that_come_late(spark, scratch_dir):
         stored = Warehouse(spark, folder)
         return visible_fact_rows(stored.fact, stored.audit).count()
     assert visible(f"{root}/warehouse") == visible(scratch_dir + "/batch") == 5
+
+
+def test_one_large_file_is_dealt_out(spark, scratch_dir):
+    # Made-up rows of one month, landed as a single file; the setting makes a few rows count as many.
+    rows = [(f"{n}.xlsx", 4, dt.datetime(2024, 1, 1), "Ontario", "Provincial", "N/A", "CT Scan", "50th Percentile", "2023", "Days", "5")
+            for n in range(200)]
+    spark.createDataFrame(rows, S.SHEET_ROWS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(setting, "1b")
+    try:
+        start_stream_load(spark, f"{scratch_dir}/landing", small_warehouse(spark, []), f"{scratch_dir}/to", f"{scratch_dir}/log").awaitTermination()
+    finally:
+        spark.conf.unset(setting)
+    assert len(glob.glob(f"{scratch_dir}/to/landed_rows.parquet/**/*.parquet", recursive=True)) > 1
+    assert spark.read.schema(S.SHEET_ROWS_SCHEMA).parquet(f"{scratch_dir}/to/landed_rows.parquet").count() == 200
