@@ -13,6 +13,7 @@ from waitlens import schema as S
 from waitlens.operators.audit import visible_fact_rows
 from waitlens.operators.indicators import REGIONAL, clean_region
 from waitlens.operators.ranking import value_histogram
+from waitlens.operators.staging import FILE_KEYS
 from waitlens.plans.etl import plan_rows
 from waitlens.plans.versions import read_current, replace_table
 from waitlens.session import stored
@@ -34,11 +35,12 @@ def _placed(rows: DataFrame, wh: Warehouse) -> DataFrame:
 
 def landed_rows(sheet: DataFrame, wh: Warehouse) -> DataFrame:
     """The mapped rows of all landed files but those that a load would reject as a whole."""
-    rows = stored(plan_rows(sheet, wh), "planned-rows")
-    rejected = rows.where("row_bad").select("load_key").distinct()
     value = F.col("indicator_result").try_cast("decimal(10,2)").alias("indicator_result")
-    return _placed(rows.where("row_ok").join(rejected, "load_key", "left_anti"), wh).select(
-        *KEYS, "placed", F.struct("file_modified_at", "source_file", "source_row", value).cast(LANDED).alias("landed"))
+    landed = F.struct("file_modified_at", "source_file", "source_row", value).cast(LANDED).alias("landed")
+    rows = stored(_placed(plan_rows(sheet, wh).where("row_ok"), wh).select(*KEYS, "placed", "row_bad", landed), "planned-rows")
+    rejected = rows.where("row_bad").select(*[F.col(f"landed.{c}").alias(c) for c in FILE_KEYS]).distinct()
+    same_file = [rows[f"landed.{c}"].eqNullSafe(rejected[c]) for c in FILE_KEYS]
+    return rows.join(rejected, same_file, "left_anti").drop("row_bad")
 
 
 def merged_values(wh: Warehouse, landed: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def merged_values(wh: Warehouse, landed: DataFrame) -> DataFrame:
     facts = _placed(visible_fact_rows(wh.fact, wh.audit), wh).where("placed").select(
         *KEYS, F.struct("created_at", "indicator_result").alias("stored"), F.lit(None).cast(LANDED).alias("landed"))
     both = facts.unionByName(landed.select(*KEYS, "landed"), allowMissingColumns=True)
-    newest = both.groupBy(*KEYS).agg(F.max("stored").alias("stored"), F.max("landed").alias("landed"))
+    # Rows are sorted to find the newest. A number that nearly tells the indicators apart makes most comparisons short.
+    newest = both.groupBy(F.xxhash64(*KEYS).alias("_order"), *KEYS).agg(F.max("stored").alias("stored"), F.max("landed").alias("landed"))
     old, new = F.col("stored.indicator_result"), F.col("landed.indicator_result")
     outcome = (F.when(F.col("stored").isNull(), "inserted").when(F.col("landed").isNotNull() & ~new.eqNullSafe(old), "updated")
                .otherwise("unchanged"))
@@ -60,7 +63,7 @@ def merge_workbooks(sheet: DataFrame, wh: Warehouse, target_root: str) -> DataFr
     Readers see the old or the new table. Regional rows without a region name go to a table of their own.
     """
     spark = sheet.sparkSession
-    landed = stored(landed_rows(sheet, wh), "landed-rows")
+    landed = landed_rows(sheet, wh)
     values_path, unplaced_path = f"{target_root}/{CURRENT_VALUES}", f"{target_root}/{UNPLACED}"
     unplaced = landed.where("not placed").select(*KEYS, "landed.*")
     known, before = read_current(spark, unplaced_path), read_current(spark, values_path)
