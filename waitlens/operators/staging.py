@@ -21,8 +21,13 @@ def load_id_of(source_file: Column, modified_at: Column, salt: Column | None = N
 
 
 def distinct_sheet_rows(sheet: DataFrame) -> DataFrame:
-    """Drop repeated copies of landed rows: rows agreeing on file, modification time and row are copies."""
-    return sheet.dropDuplicates(["source_file", "file_modified_at", "source_row"])
+    """Drop repeated copies of landed rows: rows agreeing on file, modification time and row are copies.
+
+    Rows are dealt out first, so they are sorted once and in small parts, however many a file's row group holds. The numbers
+    come first in the order, as the names begin alike and take longest to compare.
+    """
+    keys = ["file_modified_at", "source_row", "source_file"]
+    return sheet.repartition(*keys).dropDuplicates(keys)
 
 
 def _all_null(cols) -> Column:
